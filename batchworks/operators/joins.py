@@ -1,0 +1,18 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Side lists up to this many rows are replicated to every task; larger ones are shuffled.
+SMALL_SIDE_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = SMALL_SIDE_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for any input size.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
