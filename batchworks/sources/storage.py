@@ -51,3 +51,31 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (empty when nothing matches)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return [str(status.getPath().toString()) for status in found] if found else []
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times) and params."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1(repr(params).encode())
+    for path in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode())
+    return digest.hexdigest()[:16]
