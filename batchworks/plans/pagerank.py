@@ -25,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from batchworks.plans.links import edges, page_stats
-from batchworks.sources.storage import list_paths, new_folder
+from batchworks.sources.storage import new_folder
+from batchworks.sources.versioned import VersionedTable
 
 
 @dataclass
@@ -96,41 +97,20 @@ def step(graph: PageRankGraph, ranks: DataFrame, beta: float, track_change: bool
     )
 
 
-class RoundStore:
-    """Saved rank tables below ``folder``: ``round=NNNNN/<attempt>/`` per written round.
-
-    Each save writes a new attempt folder and nothing is ever overwritten; a round counts as
-    completed once one of its attempts carries Spark's ``_SUCCESS`` commit marker.
-    """
+class RoundStore(VersionedTable):
+    """Saved rank tables, one version per round, bucketed by node like the graph tables."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.buckets = buckets or bucket_count(spark)
+        super().__init__(spark, folder, bucket_column="node", buckets=buckets or bucket_count(spark))
 
     def save(self, round_no: int, ranks: DataFrame) -> DataFrame:
-        """Write a round bucketed by node and return it (as written, without recomputation)."""
-        path = f"{self.folder}/round={round_no:05d}/{uuid.uuid4().hex[:12]}"
-        return save_bucketed(ranks, "node", self.buckets, path)
-
-    def _completed_attempt(self, round_no: int) -> str | None:
-        found = list_paths(self.spark, f"{self.folder}/round={round_no:05d}/*/_SUCCESS")
-        return sorted(found)[0].rsplit("/", 1)[0] if found else None
+        return self.write(round_no, ranks)
 
     def load(self, round_no: int) -> DataFrame:
-        path = self._completed_attempt(round_no)
-        if path is None:
-            raise FileNotFoundError(f"round {round_no} has not been completed under {self.folder}")
-        return self.spark.read.parquet(path)
+        return self.read(round_no)
 
     def last_completed(self, limit: int) -> int | None:
-        """The highest completed round not above ``limit``."""
-        rounds = [
-            int(p.rsplit("round=", 1)[1].split("/", 1)[0])
-            for p in list_paths(self.spark, f"{self.folder}/round=*/*/_SUCCESS")
-        ]
-        rounds = [r for r in rounds if r <= limit]
-        return max(rounds) if rounds else None
+        return self.latest(limit)
 
 
 def run_rounds(graph: PageRankGraph, rounds: int, beta: float, store: RoundStore) -> DataFrame:
