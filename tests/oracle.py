@@ -10,12 +10,14 @@ import duckdb
 import pandas as pd
 
 
-def duck(sql: str, data_dir: str) -> pd.DataFrame:
+def duck(sql: str, data_dir: str) -> list[tuple]:
+    """Rows of ``sql`` run by DuckDB with every table of ``data_dir`` as a view."""
     con = duckdb.connect()
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    con.execute("SET TimeZone = 'UTC'")
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
