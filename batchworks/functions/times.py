@@ -35,9 +35,18 @@ def format_mdy_hm(ts: Column) -> Column:
     )
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes from ``start`` to ``end``, truncated toward zero (negative when ``end`` is
+    earlier). Computed from calendar dates and clock parts, so no time zone is involved."""
+    seconds = (
+        F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400
+        + _second_of_day(end) - _second_of_day(start)
+    )
+    return F.when(seconds >= 0, F.floor(seconds / 60)).otherwise(-F.floor(-seconds / 60)).cast("bigint")
 
 
 def weekday_name(ts: Column) -> Column:

@@ -77,9 +77,9 @@ def visitor_summary_stream(log: DataFrame, folder: str) -> DataFrame:
 
 
 def hourly_punctuality_stream(log: DataFrame, folder: str) -> DataFrame:
-    rows = visit_plan.delays(log).where("within_day")
-    hourly = rows.groupBy("hour").agg(*visit_plan.punctuality_aggregates(F.col("delay_minutes")))
-    return maintain_keyed_table(hourly, ["hour"], folder)
+    rows = visit_plan.punctual_rows(log)
+    hourly = rows.groupBy("hour").agg(*visit_plan.punctuality_aggregates(F.col("delay_minutes"), F.col("valid")))
+    return maintain_keyed_table(hourly, ["hour"], folder).where(F.col("appointments") > 0)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:

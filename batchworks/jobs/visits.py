@@ -124,7 +124,7 @@ FROM ({VISITS_SQL}) WHERE appointment IS NOT NULL GROUP BY 1
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LOG)
+    return read_table(spark, data_dir, LOG, spread=True)
 
 
 def visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def page_stats(page_links: DataFrame) -> DataFrame:
     sources = page_links.select(
         F.col("page_id").alias("page"),
         F.lit(True).alias("declared"),
-        F.size("links").cast("bigint").alias("out_degree"),
+        F.coalesce(F.size("links"), F.lit(0)).cast("bigint").alias("out_degree"),
         F.lit(0).cast("bigint").alias("in_links"),
     )
     targets = page_links.select(
@@ -74,7 +74,8 @@ def page_edges(page_links: DataFrame) -> DataFrame:
     Out-degrees are summed per page_id first and joined back to the unexploded rows, so the
     join moves rows rather than edges.
     """
-    degree = page_links.groupBy("page_id").agg(F.sum(F.size("links")).cast("bigint").alias("out_degree"))
+    listed = F.coalesce(F.size("links"), F.lit(0))
+    degree = page_links.groupBy("page_id").agg(F.sum(listed).cast("bigint").alias("out_degree"))
     return (
         page_links.where(F.size("links") > 0)
         .join(degree, "page_id")

@@ -143,7 +143,7 @@ def rank_mass(store: RoundStore, rounds: int) -> DataFrame:
 
 
 def run_to_fixed_point(
-    graph: PageRankGraph, beta: float, store: RoundStore, rel_tol: float = 1e-9, max_rounds: int = 1000
+    graph: PageRankGraph, beta: float, store: RoundStore, rel_tol: float = 1e-7, max_rounds: int = 1000
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
 

@@ -152,26 +152,49 @@ def delays(log: DataFrame) -> DataFrame:
     )
 
 
-def punctuality_aggregates(d: Column) -> list[Column]:
-    """Counts and means by the sign of d = arrival - appointment (late is d > 0)."""
-    late = d > 0
-    early = d < 0
+def punctuality_aggregates(d: Column, valid: Column | None = None) -> list[Column]:
+    """Counts and means by the sign of d = arrival - appointment (late is d > 0), over the
+    rows where ``valid`` holds (all rows when it is None)."""
+    ok = F.lit(True) if valid is None else F.coalesce(valid, F.lit(False))
+    late = ok & (d > 0)
+    early = ok & (d < 0)
     return [
-        F.count(F.lit(1)).alias("appointments"),
+        F.count_if(ok).alias("appointments"),
         F.count_if(late).alias("late"),
         F.coalesce(mean_if(late, -d), F.lit(0.0)).alias("avg_delay"),
         F.count_if(early).alias("early"),
         F.coalesce(mean_if(early, -d), F.lit(0.0)).alias("avg_early"),
-        F.avg(F.abs(d)).alias("mae"),
+        mean_if(ok, F.abs(d)).alias("mae"),
     ]
 
 
+def punctual_rows(log: DataFrame) -> DataFrame:
+    """(hour, host, delay_minutes, valid) for every line; valid when both times are readable
+    and at most a day apart.
+
+    The validity test is kept as a column and applied inside the aggregates, not as a
+    filter: a filter would be pushed below this projection and repeat the time parsing.
+    """
+    typed = visits(log)
+    delay = minutes_between(F.col("appointment"), F.col("arrival"))
+    return typed.select(
+        F.hour("appointment").alias("hour"),
+        host_key().alias("host"),
+        delay.alias("delay_minutes"),
+        (F.abs(delay) <= DAY_MINUTES).alias("valid"),
+    )
+
+
 def hourly_punctuality(log: DataFrame, by_host: bool = False) -> DataFrame:
     """Per appointment hour (and host): appointments, late, avg_delay (negative), early,
     avg_early (positive) and mae, over arrivals within a day of the appointment."""
-    rows = delays(log).where("within_day")
     keys = ["host", "hour"] if by_host else ["hour"]
-    return rows.groupBy(*keys).agg(*punctuality_aggregates(F.col("delay_minutes")))
+    return (
+        punctual_rows(log)
+        .groupBy(*keys)
+        .agg(*punctuality_aggregates(F.col("delay_minutes"), F.col("valid")))
+        .where(F.col("appointments") > 0)
+    )
 
 
 def punctuality_lines(hourly: DataFrame) -> DataFrame:

@@ -14,5 +14,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table; with ``spread``, make sure per-row work can use every core.
+
+    A small table may be one Parquet row group and so one scan task. For tables whose rows
+    need heavy per-row work (parsing, tokenising), ``spread`` deals the rows round-robin over
+    the default parallelism when the scan gives fewer partitions than that. Large inputs
+    already scan in many partitions and are left as they are, so no shuffle is added there.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
