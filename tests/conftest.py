@@ -42,3 +42,9 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(_data_root(), "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request) -> str:
+    """The mid-size tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), request.param)

@@ -77,5 +77,5 @@ def test_stats_of_empty_graph_have_no_rows(spark):
         (jobs.adjacency_text_round_trip, jobs.ADJACENCY_TEXT_ROUND_TRIP_SQL),
     ],
 )
-def test_jobs_match_sql(spark, sf_mid, job, sql):
-    assert_same_rows(job(spark, sf_mid), duck(sql, sf_mid))
+def test_jobs_match_sql(spark, table_dir, job, sql):
+    assert_same_rows(job(spark, table_dir), duck(sql, table_dir))

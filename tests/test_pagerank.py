@@ -81,8 +81,8 @@ def test_fixed_point(spark):
         (jobs.league_pagerank_rank, jobs.LEAGUE_PAGERANK_RANK_SQL),
     ],
 )
-def test_jobs_match_sql(spark, sf_mid, job, sql):
-    assert_same_rows(job(spark, sf_mid), duck(sql, sf_mid), rel=1e-9)
+def test_jobs_match_sql(spark, table_dir, job, sql):
+    assert_same_rows(job(spark, table_dir), duck(sql, table_dir), rel=1e-9)
 
 
 def test_converged_job_matches_long_run(spark, sf_mid):

@@ -115,5 +115,5 @@ def test_distinct_visitors_estimate(spark, sf_mid):
         (jobs.daily_visit_counts, jobs.DAILY_VISIT_COUNTS_SQL),
     ],
 )
-def test_jobs_match_sql(spark, sf_mid, job, sql):
-    assert_same_rows(job(spark, sf_mid), duck(sql, sf_mid))
+def test_jobs_match_sql(spark, table_dir, job, sql):
+    assert_same_rows(job(spark, table_dir), duck(sql, table_dir))
