@@ -14,22 +14,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a new local folder when unset locally."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A local session without one gets a fresh temporary folder, used for the rest of the
+    application and also made the SparkContext's checkpoint folder.
+    """
     sc = spark.sparkContext
-    if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster; jobs keep their state there"
             )
         root = tempfile.mkdtemp(prefix="batchworks-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    current = sc._jsc.sc().getCheckpointDir()
-    if not current.isDefined():
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
