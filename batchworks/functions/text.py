@@ -52,7 +52,7 @@ def normalize_token(piece: Column) -> Column:
 
 def anagram_signature(word: Column) -> Column:
     """The word's characters sorted by code point."""
-    return F.array_join(F.array_sort(F.split(word, "")), "")
+    return F.array_join(F.sort_array(F.split(word, "")), "")
 
 
 def field_at(fields: Column, index: int) -> Column:

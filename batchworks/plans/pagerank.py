@@ -168,5 +168,5 @@ def run_to_fixed_point(
 
 def merged_links(page_links: DataFrame) -> DataFrame:
     """(node, links): every node's out-links over all its rows, sorted ascending with repeats."""
-    merged = page_links.groupBy("page_id").agg(F.array_sort(F.flatten(F.collect_list("links"))).alias("links"))
+    merged = page_links.groupBy("page_id").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
     return merged.withColumnRenamed("page_id", "node")

@@ -229,7 +229,7 @@ def visitees_per_visitor(log: DataFrame) -> DataFrame:
     return (
         visits(log)
         .groupBy(visitor_key().alias("visitor"))
-        .agg(F.count(F.lit(1)).alias("visits"), F.array_sort(F.collect_set(host_key())).alias("hosts"))
+        .agg(F.count(F.lit(1)).alias("visits"), F.sort_array(F.collect_set(host_key())).alias("hosts"))
         .select("visitor", "visits", F.size("hosts").cast("bigint").alias("n_hosts"), "hosts")
     )
 
