@@ -105,14 +105,16 @@ def visitor_summary(log: DataFrame) -> DataFrame:
 
 
 def summarize_visitors(typed: DataFrame) -> DataFrame:
+    """Per visitor over readable appointments. min, max and count(appointment) skip
+    unreadable ones, so no filter sits below the parse (it would repeat the parsing)."""
     return (
-        typed.where(F.col("appointment").isNotNull())
-        .groupBy(visitor_key().alias("visitor"))
+        typed.groupBy(visitor_key().alias("visitor"))
         .agg(
             F.min("appointment").alias("first_visit"),
             F.max("appointment").alias("last_visit"),
-            F.count(F.lit(1)).alias("visits"),
+            F.count("appointment").alias("visits"),
         )
+        .where(F.col("visits") > 0)
     )
 
 
@@ -247,11 +249,11 @@ def daily_visit_counts(log: DataFrame) -> DataFrame:
     """(day, visits, visitors, hosts) per appointment date."""
     return (
         visits(log)
-        .where(F.col("appointment").isNotNull())
         .groupBy(F.to_date("appointment").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("visits"),
             F.count_distinct(visitor_key()).alias("visitors"),
             F.count_distinct(host_key()).alias("hosts"),
         )
+        .where(F.col("day").isNotNull())
     )
