@@ -43,9 +43,12 @@ def bucket_count(spark: SparkSession) -> int:
 
 
 def save_bucketed(df: DataFrame, column: str, buckets: int, path: str) -> DataFrame:
-    """Write ``df`` bucketed and sorted by ``column`` at ``path``; return the registered table."""
+    """Write ``df`` bucketed by ``column`` at ``path``; return the registered table.
+
+    No sort order is written: the joins that read the buckets sort within partitions anyway.
+    """
     name = f"bw_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(name)
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -32,9 +32,7 @@ class VersionedTable:
             df.write.parquet(path)
             return self.spark.read.parquet(path)
         name = f"bw_{uuid.uuid4().hex}"
-        df.write.bucketBy(self.buckets, self.bucket_column).sortBy(self.bucket_column).option(
-            "path", path
-        ).saveAsTable(name)
+        df.write.bucketBy(self.buckets, self.bucket_column).option("path", path).saveAsTable(name)
         return self.spark.table(name)
 
     def _completed(self, version: int) -> str | None:
