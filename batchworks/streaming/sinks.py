@@ -1,12 +1,15 @@
-"""Keyed, versioned output tables fed by ``foreachBatch``."""
+"""Keyed output tables fed by ``foreachBatch``, as append-only update logs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from batchworks.sources.versioned import VersionedTable
+from batchworks.sources.storage import list_paths
+
+BATCH = "_batch"
 
 
 def upsert_rows(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -31,22 +34,49 @@ def run_stream(
     query.awaitTermination()
 
 
+class UpdateLog:
+    """Rows written per micro-batch below ``folder``: ``batch=N/<attempt>/``.
+
+    A batch counts once one attempt carries Spark's ``_SUCCESS`` marker; a replayed batch
+    adds another attempt with the same rows and readers take one attempt per batch. Each
+    batch costs a write of its own rows only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        path = f"{self.folder}/batch={batch_id:09d}/{uuid.uuid4().hex[:12]}"
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.parquet(path)
+
+    def committed(self) -> list[str]:
+        attempts: dict[str, str] = {}
+        for marker in sorted(list_paths(self.spark, f"{self.folder}/batch=*/*/_SUCCESS")):
+            attempt = marker.rsplit("/", 1)[0]
+            attempts.setdefault(attempt.rsplit("/", 1)[0], attempt)
+        return sorted(attempts.values())
+
+    def latest_rows(self, keys: list[str], schema) -> DataFrame:
+        """The newest row of every key (hash aggregate of the newest batch, then a semi join)."""
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(*paths)
+        newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+        null_safe = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows[BATCH] == newest[BATCH]]
+        cond = null_safe[0]
+        for c in null_safe[1:]:
+            cond = cond & c
+        return rows.join(newest, cond, "left_semi").drop(BATCH)
+
+
 def maintain_keyed_table(stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Keep the latest row per key of an update-mode aggregate in a versioned table.
+    """Keep the latest row per key of an update-mode aggregate.
 
-    Batch ``b`` writes version ``b + 1`` from the latest version at or below ``b``, so a
-    replay after a failure rewrites the same content. Returns the latest version.
+    Each micro-batch appends the groups it changed to an update log; the table is the
+    newest logged row of every key. Returns that table.
     """
-    spark: SparkSession = stream.sparkSession
-    table = VersionedTable(spark, f"{folder}/table")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        base = table.latest(limit=batch_id)
-        rows = batch if base is None else upsert_rows(table.read(base), batch, keys)
-        table.write(batch_id + 1, rows)
-
-    run_stream(stream, folder, merge)
-    latest = table.latest()
-    if latest is None:
-        return spark.createDataFrame([], stream.schema)
-    return table.read(latest)
+    log = UpdateLog(stream.sparkSession, f"{folder}/updates")
+    run_stream(stream, folder, lambda batch, batch_id: log.append(batch_id, batch))
+    return log.latest_rows(keys, stream.schema)
