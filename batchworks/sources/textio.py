@@ -56,3 +56,62 @@ def parse_adjacency(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
             "links"
         ),
     )
+
+
+def read_adjacency(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+    """Adjacency text ('src: d1 d2 ...' per line) as (page_id, links)."""
+    return parse_adjacency(read_lines(spark, path), id_type)
+
+
+def read_side_list(spark: SparkSession, path: str, column: str = "word", dtype: str = "string") -> DataFrame:
+    """A side list with one entry per line, taken exactly as written (stop words, league ids)."""
+    lines = read_lines(spark, path)
+    return lines.select(F.col("line").cast(dtype).alias(column)).where(F.col(column).isNotNull())
+
+
+def read_delimiters(spark: SparkSession, path: str) -> str:
+    """Every character of a delimiter file, newline included, as one string.
+
+    The file is configuration, a few bytes long, so its text is brought to the driver to
+    build the splitting pattern.
+    """
+    text = spark.read.text(path, wholetext=True).agg(F.concat_ws("", F.collect_list("value"))).first()[0]
+    return "".join(dict.fromkeys((text or "") + "\n"))
+
+
+def read_visit_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw visitor-log lines as (row_id, line); row ids are unique, not positions."""
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("row_id"), "line")
+
+
+POST_TEXT_SCHEMA = (
+    "post_type int, post_id bigint, accepted_answer_id bigint, parent_id bigint, score int, tag string"
+)
+
+
+def read_posts_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Comma-separated posts 'type,id,accepted,parent,score,tag' with no quoting; empty
+    fields are null. ``on_error`` 'fail' stops on a malformed line, 'drop' skips it."""
+    mode = "FAILFAST" if on_error == "fail" else "DROPMALFORMED"
+    posts = (
+        spark.read.schema(POST_TEXT_SCHEMA)
+        .option("quote", "")
+        .option("mode", mode)
+        .option("header", "false")
+        .csv(path)
+    )
+    return posts.select("post_id", "post_type", "accepted_answer_id", "parent_id", "score", "tag")
+
+
+def read_trips_text(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated trip records as (dropoff_at, tip): field 2 'y-M-d H:m:s', field 13 the
+    tip. Unreadable values become null (and are left out by the tip analyses)."""
+    fields = F.split(F.col("line"), ",", -1)
+    raw_time = F.coalesce(F.get(fields, 2), F.lit(""))
+    parts = F.split(raw_time, "[- :]", -1)
+    stamp = F.when(
+        raw_time.rlike(r"^\d{1,4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"),
+        F.try_make_timestamp_ntz(*[F.get(parts, i).cast("int") for i in range(6)]),
+    )
+    tip = F.get(fields, 13).try_cast("double")
+    return read_lines(spark, path).select(stamp.alias("dropoff_at"), tip.alias("tip"))
