@@ -138,7 +138,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damped PageRank iterated until every rank is provably within 1e-7 (relative) of its fixed point."""
+    """Damped PageRank iterated until every rank is provably within 5e-7 (relative) of its fixed point."""
     graph = plan.prepare_graph(_links(spark, data_dir))
     store = plan.RoundStore(spark, new_folder(spark, "pagerank_converged"))
     ranks, rounds = plan.run_to_fixed_point(graph, BETA, store)

@@ -146,27 +146,38 @@ def rank_mass(store: RoundStore, rounds: int) -> DataFrame:
 
 
 def run_to_fixed_point(
-    graph: PageRankGraph, beta: float, store: RoundStore, rel_tol: float = 1e-7, max_rounds: int = 1000
+    graph: PageRankGraph,
+    beta: float,
+    store: RoundStore,
+    rel_tol: float = 5e-7,
+    block: int = 8,
+    max_rounds: int = 1000,
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
 
     The map is a beta-contraction in the L1 norm, so the distance to the fixed point is at
     most beta / (1 - beta) times the last round's L1 change, and no rank is below
     (1 - beta) / n. The loop stops once that bound is under ``rel_tol`` of the smallest rank.
-    The L1 change is observed while each round is written, so checking costs no extra job.
+    Rounds run in blocks of ``block`` per Spark job; the last round of a block observes its
+    L1 change while it is written, so checking costs no extra job.
     """
     floor_rank = (1.0 - beta) / graph.n if graph.n else 0.0
     ranks = store.save(0, initial_ranks(graph))
-    for r in range(1, max_rounds + 1):
-        watch = Observation(f"pagerank-round-{r}")
-        tracked = step(graph, ranks, beta, track_change=True).observe(
+    done = 0
+    while done < max_rounds:
+        size = min(block, max_rounds - done)
+        chained = ranks
+        for _ in range(size - 1):
+            chained = step(graph, chained, beta)
+        watch = Observation(f"pagerank-round-{done + size}")
+        tracked = step(graph, chained, beta, track_change=True).observe(
             watch, F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1")
         )
-        ranks = store.save(r, tracked.select("node", "rank"))
-        change = watch.get["l1"]
-        if beta / (1.0 - beta) * change <= rel_tol * floor_rank:
-            return ranks, r
-    return ranks, max_rounds
+        done += size
+        ranks = store.save(done, tracked.select("node", "rank"))
+        if beta / (1.0 - beta) * watch.get["l1"] <= rel_tol * floor_rank:
+            break
+    return ranks, done
 
 
 def merged_links(page_links: DataFrame) -> DataFrame:
