@@ -32,9 +32,3 @@ def publish(
         write_lines(report(ordered), f"{folder}/report", single_file=single_file)
     return table.orderBy(*order) if order else table
 
-
-def report_folder(table: DataFrame) -> str:
-    """The report folder written next to a published table."""
-    files = table.inputFiles()
-    base = files[0].rsplit("/table/", 1)[0]
-    return f"{base}/report"

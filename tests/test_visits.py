@@ -7,6 +7,7 @@ from batchworks.jobs import visits as jobs
 from batchworks.plans import visits as plan
 from tests.oracle import assert_same_rows, duck, rows_of
 
+# Made-up visitor-log records for the test; the last two are a truncated line and a blank one.
 LINES = [
     "DOE,JO,A,,,,3/1/2010 9:10,,,,,3/1/2010 9:00,,,,,,,,HOST,ONE",
     "DOE,JO,A,,,,3/2/2010 9:25,,,,,3/2/2010 9:30,,,,,,,,HOST,ONE",
