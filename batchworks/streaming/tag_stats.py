@@ -1,101 +1,57 @@
 """Per-tag question statistics maintained over a stream of posts.
 
 Posts are de-duplicated by post_id in the state store, so a re-delivered copy never counts
-twice. Each micro-batch is folded into two versioned tables:
-
-* ``questions``: per question id its tag, accepted mark, answer count and whether the
-  question itself has arrived. Answers that come before their question wait here under the
-  question id, counted but tagged ''.
-* ``tags``: per tag the number of solved and unsolved rows and the sums of their answers.
-  It is maintained by differences: for every question id the batch touched, the old row's
-  contribution is taken out and the merged row's contribution put in.
+twice. A streaming aggregation keyed by question id then keeps, in the state store, each
+question's tag and accepted mark once the question has arrived and the number of its
+answers so far; answers that come before their question wait there, counted under the
+question id with tag ''. Each micro-batch logs only the question ids it changed; the
+per-tag figures are one aggregation over the newest row of every question id.
 
 A question is solved when it has an accepted answer and at least one answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
-
-from batchworks.plans.posts import question_answer_counts
-from batchworks.sources.versioned import VersionedTable
-from batchworks.streaming.sinks import run_stream
+from pyspark.sql import DataFrame, functions as F
 
-QUESTION_SCHEMA = "question_id bigint, tag string, has_accepted boolean, answers bigint, is_question boolean"
-TAG_SCHEMA = "tag string, solved bigint, solved_answers bigint, unsolved bigint, unsolved_answers bigint"
+from batchworks.plans.posts import ANSWER, QUESTION, per_tag_stats
+from batchworks.streaming.sinks import maintain_keyed_table
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    solved: Column = F.col("has_accepted") & (F.col("answers") > 0)
-    one = F.lit(sign).cast("bigint")
-    return rows.select(
-        "tag",
-        F.when(solved, one).otherwise(0).alias("solved"),
-        F.when(solved, one * F.col("answers")).otherwise(0).alias("solved_answers"),
-        F.when(~solved, one).otherwise(0).alias("unsolved"),
-        F.when(~solved, one * F.col("answers")).otherwise(0).alias("unsolved_answers"),
+def question_states(posts: DataFrame) -> DataFrame:
+    """Streaming (question_id, is_question, tag, has_accepted, answers) over de-duplicated posts."""
+    distinct = posts.dropDuplicates(["post_id"])
+    questions = distinct.where(F.col("post_type") == QUESTION).select(
+        F.col("post_id").alias("question_id"),
+        F.lit(True).alias("is_q"),
+        F.coalesce(F.col("tag"), F.lit("")).alias("q_tag"),
+        F.col("accepted_answer_id").isNotNull().alias("accepted"),
+        F.lit(0).cast("bigint").alias("answer"),
     )
-
-
-def _merge_questions(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Merged rows for the question ids present in ``delta``."""
-    p = previous.alias("p")
-    d = delta.alias("d")
-    is_question = F.coalesce(F.col("p.is_question"), F.lit(False)) | F.col("d.is_question")
-    tag = (
-        F.when(F.col("p.is_question"), F.col("p.tag"))
-        .when(F.col("d.is_question"), F.col("d.tag"))
-        .otherwise(F.lit(""))
+    answers = distinct.where((F.col("post_type") == ANSWER) & F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("question_id"),
+        F.lit(False).alias("is_q"),
+        F.lit(None).cast("string").alias("q_tag"),
+        F.lit(False).alias("accepted"),
+        F.lit(1).cast("bigint").alias("answer"),
     )
-    return d.join(p, "question_id", "left").select(
-        "question_id",
-        tag.alias("tag"),
-        (F.coalesce(F.col("p.has_accepted"), F.lit(False)) | F.col("d.has_accepted")).alias("has_accepted"),
-        (F.coalesce(F.col("p.answers"), F.lit(0)) + F.col("d.answers")).alias("answers"),
-        is_question.alias("is_question"),
+    return (
+        questions.unionByName(answers)
+        .groupBy("question_id")
+        .agg(
+            F.bool_or("is_q").alias("is_question"),
+            F.max("q_tag").alias("tag"),
+            F.bool_or("accepted").alias("has_accepted"),
+            F.sum("answer").alias("answers"),
+        )
     )
 
 
-def _add_tag_deltas(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    sums = [F.sum(c).alias(c) for c in ("solved", "solved_answers", "unsolved", "unsolved_answers")]
-    return previous.unionByName(delta).groupBy("tag").agg(*sums)
-
-
 def maintain_tag_stats(posts: DataFrame, folder: str) -> DataFrame:
     """Run the post stream over everything available now; return the per-tag report rows."""
-    spark = posts.sparkSession
-    questions = VersionedTable(spark, f"{folder}/questions")
-    tags = VersionedTable(spark, f"{folder}/tags")
-
-    def read_or_empty(table: VersionedTable, version: int | None, schema: str) -> DataFrame:
-        return spark.createDataFrame([], schema) if version is None else table.read(version)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        prev_q = read_or_empty(questions, questions.latest(limit=batch_id), QUESTION_SCHEMA)
-        prev_t = read_or_empty(tags, tags.latest(limit=batch_id), TAG_SCHEMA)
-        delta = question_answer_counts(batch)
-        merged = _merge_questions(prev_q, delta)
-        touched_before = prev_q.join(delta.select("question_id"), "question_id", "left_semi")
-        tag_delta = _contributions(merged, 1).unionByName(_contributions(touched_before, -1))
-        questions.write(
-            batch_id + 1, prev_q.join(delta.select("question_id"), "question_id", "left_anti").unionByName(merged)
-        )
-        tags.write(batch_id + 1, _add_tag_deltas(prev_t, tag_delta))
-        batch.unpersist()
-
-    run_stream(posts.dropDuplicates(["post_id"]), folder, fold, output_mode="append")
-    final = read_or_empty(tags, tags.latest(), TAG_SCHEMA)
-    return (
-        final.where((F.col("solved") > 0) | (F.col("unsolved") > 0))
-        .select(
-            "tag",
-            "solved",
-            (F.col("solved_answers") / F.when(F.col("solved") > 0, F.col("solved"))).alias("avg_answers_solved"),
-            "unsolved",
-            (F.col("unsolved_answers") / F.when(F.col("unsolved") > 0, F.col("unsolved"))).alias(
-                "avg_answers_unsolved"
-            ),
-        )
-        .orderBy(F.desc("solved"), F.asc("tag"))
+    latest = maintain_keyed_table(question_states(posts), ["question_id"], folder)
+    rows = latest.select(
+        "question_id", F.coalesce(F.col("tag"), F.lit("")).alias("tag"), "has_accepted", "answers", "is_question"
     )
+    solved = F.col("has_accepted") & (F.col("answers") > 0)
+    return per_tag_stats(rows, solved).orderBy(F.desc("solved"), F.asc("tag"))
