@@ -130,7 +130,7 @@ def pagerank_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten damped rounds saved round by round; a rerun on the same input continues from the
     last completed round. The state folder is keyed by a fingerprint of the input files."""
-    key = input_fingerprint(spark, [table_path(data_dir, LINKS)], "pagerank", ROUNDS, BETA)
+    key = input_fingerprint(spark, [table_path(data_dir, LINKS)], "pagerank", 1, ROUNDS, BETA)
     store = plan.RoundStore(spark, f"{checkpoint_root(spark)}/batchworks/pagerank_resume-{key}")
     graph = plan.prepare_graph(_links(spark, data_dir))
     ranks = plan.run_rounds(graph, ROUNDS, BETA, store)

@@ -37,9 +37,13 @@ FROM taxi_trips WHERE dropoff_at IS NOT NULL AND tip IS NOT NULL GROUP BY 1
 """
 
 
+# Layout of the saved stream state; a change to a job's state or output starts new progress.
+STATE_FORMAT = 1
+
+
 def progress_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable state folder of ``job`` reading ``source``."""
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
+    """Stable state folder of ``job`` reading ``source`` with the current state layout."""
+    key = hashlib.sha1(f"{STATE_FORMAT}:{source}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/batchworks/streams/{job}-{key}"
 
 
