@@ -103,12 +103,19 @@ def popularity_league(page_links: DataFrame, league: DataFrame) -> DataFrame:
     """
     members = broadcast_if_small(league.select(F.col("page_id").alias("page")).distinct())
     counts = link_counts(page_links).join(members, "page", "left_semi")
-    return rank_by_fewer(counts, "in_links").select("page", "rank").orderBy("rank", "page")
+    return rank_by_fewer(counts, "in_links", broadcast_histogram=True).select("page", "rank").orderBy("rank", "page")
 
 
 def in_link_rank_all(page_links: DataFrame) -> DataFrame:
-    """(page, in_links, rank) for every page; rank counts pages with strictly fewer in-links."""
-    return rank_by_fewer(link_counts(page_links), "in_links").select("page", "in_links", "rank")
+    """(page, in_links, rank) for every page; rank counts pages with strictly fewer in-links.
+
+    The histogram of in-link counts is broadcast: k distinct counts need at least
+    0 + 1 + ... + (k - 1) links, so it has at most sqrt(2 * links) + 1 rows, while a single
+    count (0 or 1) may be shared by a large part of all pages.
+    """
+    return rank_by_fewer(link_counts(page_links), "in_links", broadcast_histogram=True).select(
+        "page", "in_links", "rank"
+    )
 
 
 def in_link_histogram(page_links: DataFrame) -> DataFrame:
