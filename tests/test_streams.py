@@ -62,3 +62,16 @@ def test_title_stream_restart_counts_each_row_once(spark, sf_small):
     _append(c, source, "part=3")
     got = jobs.title_word_count_stream(stream_table(spark, source, 1), stops, state)
     assert_same_rows(got, word_plan.word_count(titles, "title", stops))
+
+
+def test_update_log_snapshots_keep_newest_rows(spark):
+    from batchworks.streaming.sinks import UpdateLog
+
+    log = UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), ["k"], compact_every=2)
+    schema = "k string, v bigint"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5), (None, 7)], [("a", 3)]]
+    for batch_id, rows in enumerate(batches):
+        log.append(batch_id, spark.createDataFrame(rows, schema))
+    # Snapshots were written after batches 1 and 3; batch 4 is read on top of the last one.
+    assert len(log._committed("snapshot")) == 2
+    assert_same_rows(log.latest_rows(schema), [("a", 3), ("b", 5), ("c", 1), (None, 7)])
