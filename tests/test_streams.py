@@ -75,3 +75,21 @@ def test_update_log_snapshots_keep_newest_rows(spark):
     # Snapshots were written after batches 1 and 3; batch 4 is read on top of the last one.
     assert len(log._committed("snapshot")) == 2
     assert_same_rows(log.latest_rows(schema), [("a", 3), ("b", 5), ("c", 1), (None, 7)])
+
+
+def test_trip_windows_take_late_rows_after_restart(spark):
+    import datetime as dt
+
+    schema = "dropoff_at timestamp_ntz, tip double"
+    source = tempfile.mkdtemp(prefix="trips-stream-")
+    state = tempfile.mkdtemp(prefix="trips-state-")
+    first = [(dt.datetime(2017, 1, 5, 8, 10), 1.0), (dt.datetime(2017, 1, 5, 8, 59, 59), 3.0), (None, 9.0)]
+    # Days late: belongs to the 8 o'clock window of 5 January, which has already been written.
+    second = [(dt.datetime(2017, 1, 9, 23, 0), 2.0), (dt.datetime(2017, 1, 5, 8, 30), 5.0), (dt.datetime(2017, 1, 9, 23, 0), None)]
+    _append(spark.createDataFrame(first, schema), source, "part=1")
+    jobs.hourly_trip_windows_stream(stream_table(spark, source, 1), state)
+    _append(spark.createDataFrame(second, schema), source, "part=2")
+    got = jobs.hourly_trip_windows_stream(stream_table(spark, source, 1), state)
+    assert_same_rows(
+        got, [(dt.datetime(2017, 1, 5, 8, 0), 3, 3.0), (dt.datetime(2017, 1, 9, 23, 0), 1, 2.0)]
+    )
