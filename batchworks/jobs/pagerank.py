@@ -82,10 +82,16 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LINKS)
 
 
-def _run(spark: SparkSession, data_dir: str, rounds: int, beta: float, label: str) -> tuple[DataFrame, plan.RoundStore]:
+# Rounds chained per Spark job when only the final ranks are needed.
+SAVE_EVERY = 5
+
+
+def _run(
+    spark: SparkSession, data_dir: str, rounds: int, beta: float, label: str, save_every: int = SAVE_EVERY
+) -> tuple[DataFrame, plan.RoundStore]:
     graph = plan.prepare_graph(_links(spark, data_dir))
     store = plan.RoundStore(spark, new_folder(spark, label))
-    return plan.run_rounds(graph, rounds, beta, store), store
+    return plan.run_rounds(graph, rounds, beta, store, save_every), store
 
 
 def _rank_lines(t: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def pagerank_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_rank_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rank and number of ranked nodes after each of rounds 0 to 10."""
-    _, store = _run(spark, data_dir, ROUNDS, BETA, "pagerank_rank_mass")
+    _, store = _run(spark, data_dir, ROUNDS, BETA, "pagerank_rank_mass", save_every=1)
     return plan.rank_mass(store, ROUNDS).withColumn("round", F.col("round").cast("int"))
 
 

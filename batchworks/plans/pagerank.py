@@ -116,8 +116,12 @@ class RoundStore(VersionedTable):
         return self.latest(limit)
 
 
-def run_rounds(graph: PageRankGraph, rounds: int, beta: float, store: RoundStore) -> DataFrame:
-    """Run (or continue) the recurrence up to ``rounds``, saving every round in ``store``."""
+def run_rounds(graph: PageRankGraph, rounds: int, beta: float, store: RoundStore, save_every: int = 1) -> DataFrame:
+    """Run (or continue) the recurrence up to ``rounds``.
+
+    Every ``save_every``-th round and the last one are written to ``store``; the rounds in
+    between are chained in one Spark job. A run continues from the highest saved round.
+    """
     done = store.last_completed(rounds)
     if done is None:
         ranks = store.save(0, initial_ranks(graph))
@@ -125,7 +129,9 @@ def run_rounds(graph: PageRankGraph, rounds: int, beta: float, store: RoundStore
     else:
         ranks = store.load(done)
     for r in range(done + 1, rounds + 1):
-        ranks = store.save(r, step(graph, ranks, beta))
+        ranks = step(graph, ranks, beta)
+        if r % save_every == 0 or r == rounds:
+            ranks = store.save(r, ranks)
     return ranks
 
 
