@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from batchworks.sources.storage import new_folder
 from batchworks.sources.textio import write_lines
@@ -32,3 +32,16 @@ def publish(
         write_lines(report(ordered), f"{folder}/report", single_file=single_file)
     return table.orderBy(*order) if order else table
 
+
+
+def publish_checked(spark: SparkSession, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
+    """Write rows with a ``reason`` column (null for clean rows) in one pass, partitioned into
+    ``outcome=clean`` and ``outcome=quarantine``; return the clean rows with ``columns``.
+
+    Quarantined rows keep every column plus their reason. Reading the clean rows back prunes
+    the quarantine partition.
+    """
+    folder = new_folder(spark, name)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("outcome") == "clean").select(*columns)

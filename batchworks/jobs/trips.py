@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from batchworks.jobs.common import publish
+from batchworks.jobs.common import publish, publish_checked
 from batchworks.plans import trips as plan
-from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
 
 TRIPS = "taxi_trips"
@@ -66,10 +65,7 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_trips_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split trips into the valid table and a quarantine table with reasons; return the valid one."""
     trips = _trips(spark, data_dir)
-    folder = new_folder(spark, "taxi_trips_validate")
-    plan.quarantined_trips(trips).write.parquet(f"{folder}/quarantine")
-    plan.valid_trips(trips).write.parquet(f"{folder}/trips")
-    return spark.read.parquet(f"{folder}/trips")
+    return publish_checked(spark, "taxi_trips_validate", trips.withColumn("reason", plan.missing_reason()), trips.columns)
 
 
 def avg_tip_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from batchworks.functions.times import MDY_HM
-from batchworks.jobs.common import publish
+from batchworks.jobs.common import publish, publish_checked
 from batchworks.plans import visits as plan
 from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
@@ -129,11 +129,11 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed visit rows; lines with fewer than 21 fields go to a quarantine table."""
-    typed, short = plan.parse_log(_log(spark, data_dir))
-    folder = new_folder(spark, "visit_log_parse")
-    short.write.parquet(f"{folder}/quarantine")
-    typed.write.parquet(f"{folder}/visits")
-    return spark.read.parquet(f"{folder}/visits")
+    typed = plan.visits(_log(spark, data_dir))
+    checked = typed.withColumn(
+        "reason", F.when(F.col("n_fields") < plan.MIN_FIELDS, F.lit("fewer than 21 fields"))
+    )
+    return publish_checked(spark, "visit_log_parse", checked, plan.VISIT_COLUMNS)
 
 
 def sample_complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:

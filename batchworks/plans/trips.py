@@ -7,7 +7,7 @@ every such trip: zero and negative tips and repeated records count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from batchworks.functions.formats import fixed_half_up, float32_text
 from batchworks.functions.times import weekday_name
@@ -18,14 +18,18 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("dropoff_at").isNotNull() & F.col("tip").isNotNull())
 
 
-def quarantined_trips(trips: DataFrame) -> DataFrame:
-    """Trips missing the drop-off time or the tip, with the reason."""
-    reason = (
+def missing_reason() -> Column:
+    """Why a trip cannot serve the tip analyses, or null when it can."""
+    return (
         F.when(F.col("dropoff_at").isNull() & F.col("tip").isNull(), F.lit("missing dropoff_at and tip"))
         .when(F.col("dropoff_at").isNull(), F.lit("missing dropoff_at"))
-        .otherwise(F.lit("missing tip"))
+        .when(F.col("tip").isNull(), F.lit("missing tip"))
     )
-    return trips.where(F.col("dropoff_at").isNull() | F.col("tip").isNull()).withColumn("reason", reason)
+
+
+def quarantined_trips(trips: DataFrame) -> DataFrame:
+    """Trips missing the drop-off time or the tip, with the reason."""
+    return trips.withColumn("reason", missing_reason()).where(F.col("reason").isNotNull())
 
 
 def tip_sums_by_weekday_hour(trips: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from batchworks.operators.aggregates import mean_if
 from batchworks.operators.ranking import top_n
 
 MIN_FIELDS = 21
+VISIT_COLUMNS = [
+    "row_id", "last_name", "first_name", "mid_name", "arrival_raw", "appointment_raw",
+    "visitee_last", "visitee_first", "arrival", "appointment", "line",
+]
 DAY_MINUTES = 1440
 SAMPLE_SEED = 20100915
 
