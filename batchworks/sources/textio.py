@@ -13,11 +13,12 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the single string column of ``lines`` as text part files under ``path``.
 
     Order is kept: a sorted DataFrame gives part files in sort order. ``single_file`` funnels
-    the lines through one task to give one file, for small reports only. The folder is
-    replaced if it exists, so a retried write leaves only its own output.
+    the lines through one task to give one file, for small reports only. ``path`` must not
+    exist yet: nothing already there is removed. Jobs write every report to a new folder of
+    their run, so a rerun leaves a fresh, complete report rather than editing an old one.
     """
     out = lines.coalesce(1) if single_file else lines
-    out.write.mode("overwrite").text(path)
+    out.write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
