@@ -11,7 +11,6 @@ the toxic learning texts apart most, no two of them alike.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -27,8 +26,10 @@ from batchworks.llm.texts import SPACE, Chunk, code_points, text_chunks
 WINDOW_LETTERS = 6
 DECAY = 0.7
 LEARNING_ROWS = 4000
-LANDMARKS = 96
+LANDMARKS = 192
 NEAREST = 0.55
+# A power of a kernel is a kernel too; it sets close matches apart from middling ones.
+POWER = 3
 
 _CODES = 32
 _PLACES = list(combinations(range(WINDOW_LETTERS), 3))
@@ -45,13 +46,12 @@ class Model(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Letters as 1 to 26, accents aside; other scripts' letters as 27 to 31; the rest as 0."""
+    """The letters a to z as 1 to 26 in either case, all other letters as 27 to 31, the rest as 0."""
     table = np.zeros(0x110000, dtype=np.uint8)
     for point in range(0x30000):
-        char = chr(point)
-        if char.isalpha():
-            base = unicodedata.normalize("NFD", char)[0].lower()
-            table[point] = ord(base) - 96 if "a" <= base <= "z" else 27 + point % 5
+        if chr(point).isalpha():
+            letter = ord(chr(point).lower()[0])
+            table[point] = letter - 96 if 97 <= letter <= 122 else 27 + letter % 5
     return table
 
 
@@ -132,7 +132,7 @@ def _upper_bounds(landmarks: bytes) -> np.ndarray:
 
 
 def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
-    """For each text and landmark, the kernel value of the text's closest window.
+    """For each text and landmark, the kernel value (to its power) of the text's closest window.
 
     Values below ``NEAREST`` count as 0. That lets most windows be passed over by an upper bound
     that needs no landmark of its own.
@@ -150,7 +150,7 @@ def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
     near = np.flatnonzero(most >= NEAREST * np.sqrt(least) - 1e-4)
     kinds, which = np.unique(codes[near], return_inverse=True)
     values = kernel(kinds, landmarks)
-    values[values < NEAREST] = 0
+    values = np.where(values < NEAREST, 0, values**POWER)
     useful = values.max(axis=1, initial=0)[which] > 0
     np.maximum.at(result, text[near[useful]], values[which[useful]])
     return result
@@ -189,7 +189,7 @@ def _choose_landmarks(learning: DataFrame, toxic: int, clean: int) -> np.ndarray
 def _separate(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, by Newton's method."""
     x, y = np.hstack((features, np.ones((len(features), 1)))), np.where(labels, 1.0, -1.0)
-    ridge = np.eye(x.shape[1]) * 1e-2
+    ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
     w, cost = np.zeros(x.shape[1]), 1.0 / np.where(labels, max(labels.sum(), 1), max((~labels).sum(), 1)) * len(labels) / 2
     for _ in range(50):
@@ -246,7 +246,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Mode
     rows_ = learning.mapInArrow(described, "toxic boolean, near array<float>").collect()
     marked = np.array([r.toxic for r in rows_])
     features = np.array([r.near for r in rows_])
-    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype(np.float64) ** POWER)
     whiten = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-2))) @ vectors.T
     weights, offset = _separate(features @ whiten, marked)
     slope, shift = _probabilities(features @ whiten @ weights + offset, marked)
