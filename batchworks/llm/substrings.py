@@ -22,14 +22,17 @@ anything, so text shared by a third of all documents does not pile up in one buc
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from batchworks.llm.texts import (
     BYTE_VALUES,
+    CHUNK_BYTES,
     Chunk,
     RollingHash,
     packed,
@@ -41,7 +44,7 @@ from batchworks.llm.texts import (
 from batchworks.llm.windows import RUN, runs_where
 
 STRING_BYTES = 50
-GROUP_BYTES = 20
+GROUP_BYTES = 16
 QGRAM = 8
 
 
@@ -76,49 +79,45 @@ def _anchors(buckets: int, length: int):
             new = np.concatenate(([True], (row[1:] != row[:-1]) | (bucket[1:] != bucket[:-1])))
             text, members = runs_where(new)
             texts = np.add.reduceat(new.astype(np.int64), cell)
-            ids = chunk.rows.column("doc_id").to_numpy()
+            ids, place = chunk.rows.column("doc_id").to_numpy(), begins - chunk.starts[row]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(bucket[cell]),
                     # The bucket holds a part of the hash; 32 further bits make false finds rare,
                     # and those only cost time, since whole strings are compared later.
                     packed((keys >> np.uint64(32)).astype(np.uint32), size),
-                    packed((begins - chunk.starts[row]).astype(np.uint32), size),
+                    # Most places fit in 16 bits; the upper halves, nearly all zero, compress away.
+                    packed(place.astype(np.uint16), size),
+                    packed((place >> 16).astype(np.uint16), size),
                     packed(ids[row[text]], texts),
                     packed(members.astype(np.uint32), texts),
                 ],
-                names=["bucket", "hashes", "begins", "docs", "members"],
+                names=["bucket", "hashes", "begins", "far", "docs", "members"],
             )
 
     return found
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Of one bucket: the anchors that occur in more than one document, packed by document."""
+    """Of one bucket: the anchors that occur in more than one document."""
     hashes = unpacked(table.column("hashes"), np.uint32)
-    begins = unpacked(table.column("begins"), np.uint32)
+    begins = unpacked(table.column("begins"), np.uint16) | unpacked(table.column("far"), np.uint16).astype(np.uint32) << 16
     doc = np.repeat(unpacked(table.column("docs"), np.int64), unpacked(table.column("members"), np.uint32))
     order = np.argsort(hashes, kind="stable")
     first, sizes = runs_where(np.concatenate(([True], hashes[order][1:] != hashes[order][:-1])))
     least, most = np.minimum.reduceat(doc[order], first), np.maximum.reduceat(doc[order], first)
     shared = np.zeros(len(hashes), dtype=bool)
     shared[order] = np.repeat(least < most, sizes)
-    doc, begins = doc[shared], begins[shared]
-    if not len(doc):
-        return pa.table({"doc_id": pa.array([], pa.int64()), "begins": pa.array([], pa.binary())})
-    cell, size = runs_where(np.concatenate(([True], doc[1:] != doc[:-1])))
-    return pa.table({"doc_id": doc[cell], "begins": packed(begins, size)})
+    return pa.table({"doc_id": doc[shared], "begin": begins[shared].astype(np.int32)})
 
 
 def _stretches(buckets: int, length: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
-        for chunk in text_chunks(batches, order_by="doc_id"):
+        for chunk in text_chunks(batches, max_bytes=2 * CHUNK_BYTES, order_by="doc_id"):
             row, begins, counts, keys = _anchored(chunk, rolling, length)
-            cells = chunk.rows.column("shared")
-            per_row = np.array([sum(map(len, cell)) // 4 for cell in cells.to_pylist()])
-            wanted = np.concatenate([unpacked(cell, np.uint32) for cell in [cells.flatten()]])
-            at = np.repeat(chunk.starts[:-1], per_row) + wanted
+            places = chunk.rows.column("shared")
+            at = np.repeat(chunk.starts[:-1], pc.list_value_length(places).to_numpy()) + places.flatten().to_numpy()
             shared = np.isin(begins, at)
             row, begins, counts, keys = row[shared], begins[shared], counts[shared], keys[shared]
             if not len(row):
@@ -135,10 +134,13 @@ def _stretches(buckets: int, length: int):
             target, begins, counts, runs = target[order], begins[order], counts[order], runs[order]
             cell, size = runs_where(np.concatenate(([True], target[1:] != target[:-1])))
             sent = np.where(target % 2 == 0, counts + length - 1, 0)
+            content = chunk.data[spread(begins, sent)].tobytes()
+            ends = np.cumsum(np.add.reduceat(sent, cell)).tolist()
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array((target[cell] // 2).astype(np.int32)),
-                    packed(chunk.data[spread(begins, sent)], np.add.reduceat(sent, cell)),
+                    # Text makes up most of what is shuffled here, so it is packed tighter.
+                    pa.array([zlib.compress(content[a:b], 1) if a < b else b"" for a, b in zip([0, *ends], ends)], pa.binary()),
                     packed(runs, size),
                 ],
                 names=["bucket", "bytes", "runs"],
@@ -181,13 +183,13 @@ def equal_strings(data: np.ndarray, begins: np.ndarray, doc: np.ndarray, length:
 
 def _repeated(length: int):
     def found(table: pa.Table) -> pa.Table:
-        settled = np.array(pa.compute.binary_length(table.column("bytes")).to_numpy()) == 0
+        settled = np.array(pc.binary_length(table.column("bytes")).to_numpy()) == 0
         known = unpacked(table.filter(pa.array(settled)).column("runs"), RUN)
         rest = table.filter(pa.array(~settled))
-        data, runs = unpacked(rest.column("bytes"), np.uint8), unpacked(rest.column("runs"), RUN)
-        sizes = runs["count"] + length - 1
-        starts = np.concatenate(([0], np.cumsum(sizes)))
-        content, number = data.tobytes(), {}
+        content = b"".join(zlib.decompress(cell) for cell in rest.column("bytes").to_pylist())
+        data, runs = np.frombuffer(content, dtype=np.uint8), unpacked(rest.column("runs"), RUN)
+        starts = np.concatenate(([0], np.cumsum(runs["count"] + length - 1)))
+        number: dict[bytes, int] = {}
         # Equal stretches are sorted once, under their smallest document.
         kind = np.array(
             [number.setdefault(content[a:b], len(number)) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)],
@@ -226,12 +228,12 @@ def repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = docs.mapInArrow(
-        _anchors(buckets, length), "bucket int, hashes binary, begins binary, docs binary, members binary"
+        _anchors(buckets, length), "bucket int, hashes binary, begins binary, far binary, docs binary, members binary"
     )
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id long, begins binary")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("begins").alias("shared"))
+    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id long, begin int")
+    shared = shared.groupBy("doc_id").agg(F.collect_list("begin").alias("shared"))
     stretches = docs.join(shared, "doc_id").mapInArrow(
-        _stretches(2 * buckets, length), "bucket int, bytes binary, runs binary"
+        _stretches(buckets, length), "bucket int, bytes binary, runs binary"
     )
     return stretches.groupBy("bucket").applyInArrow(_repeated(length), "doc_id long, begin long, count long")
 

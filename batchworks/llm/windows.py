@@ -19,6 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from batchworks.llm.texts import (
@@ -36,7 +37,7 @@ WINDOW_WORDS = 50
 GROUP_WORDS = 8
 
 # A run of neighbouring windows of one document.
-RUN = np.dtype([("doc", np.int64), ("begin", np.int64), ("count", np.int64)])
+RUN = np.dtype([("doc", np.int64), ("begin", np.int32), ("count", np.int32)])
 
 
 def runs_where(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +98,7 @@ def _window_runs(buckets: int, length: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Of one bucket: the runs of windows that also start in a document with a smaller id."""
-    settled = np.array(pa.compute.binary_length(table.column("hashes")).to_numpy()) == 0
+    settled = np.array(pc.binary_length(table.column("hashes")).to_numpy()) == 0
     known = unpacked(table.filter(pa.array(settled)).column("runs"), RUN)
     rest = table.filter(pa.array(~settled))
     hashes, runs = unpacked(rest.column("hashes"), np.uint64), unpacked(rest.column("runs"), RUN)
