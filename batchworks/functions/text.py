@@ -42,7 +42,7 @@ def char_class(chars: Iterable[str], negate: bool = False) -> str:
 
 def tokenize(text: Column, separators: str = WORD_SEPARATORS) -> Column:
     """Split at every separator character and drop the empty pieces (array<string>)."""
-    return F.filter(F.split(text, char_class(separators), -1), lambda piece: piece != F.lit(""))
+    return F.array_remove(F.split(text, char_class(separators), -1), "")
 
 
 def normalize_token(piece: Column) -> Column:

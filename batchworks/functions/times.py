@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Visit times: month/day/year hour:minute, unpadded, the year as written ('1/5/10 9:30' is year 10).
-MDY_HM = r"^(\d{1,2})/(\d{1,2})/(\d{1,4}) (\d{1,2}):(\d{1,2})$"
+MDY_HM = r"^(\d{1,2})/(\d{1,2})/(\d{1,4}) (\d{1,2}):(\d{1,2})\z"
 
 # English day names indexed by dayofweek() - 1 (dayofweek gives 1 for Sunday).
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")

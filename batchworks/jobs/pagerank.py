@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from batchworks.jobs.common import publish
-from batchworks.operators.joins import broadcast_if_small
 from batchworks.operators.ranking import top_n
 from batchworks.plans import pagerank as plan
 from batchworks.sources.storage import checkpoint_root, input_fingerprint, new_folder
@@ -154,11 +153,11 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_pagerank_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """League nodes ranked by how many league nodes have a strictly lower ten-round rank.
 
-    Ranks closer than 1e-12 (relative) count as equal. The league is a checked side list, so
-    the ordering window runs over league nodes only.
+    Ranks closer than 1e-12 (relative) count as equal. A league is a short list: its nodes
+    are ordered in a single task.
     """
     ranks, _ = _run(spark, data_dir, ROUNDS, BETA, "league_pagerank_rank")
-    league = broadcast_if_small(read_table(spark, data_dir, LEAGUE).select(F.col("page_id").alias("node")).distinct())
+    league = read_table(spark, data_dir, LEAGUE).select(F.col("page_id").alias("node")).distinct()
     members = ranks.join(league, "node", "left_semi").select(F.col("node").alias("page"), F.col("rank").alias("pagerank"))
     order = Window.orderBy("pagerank", "page")
     prev = F.lag("pagerank").over(order)

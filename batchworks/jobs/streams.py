@@ -17,10 +17,9 @@ from batchworks.jobs import posts as post_jobs
 from batchworks.jobs import trips as trip_jobs
 from batchworks.jobs import visits as visit_jobs
 from batchworks.jobs import words as word_jobs
-from batchworks.operators.joins import broadcast_if_small
 from batchworks.plans import trips as trip_plan
 from batchworks.plans import visits as visit_plan
-from batchworks.sources.storage import checkpoint_root
+from batchworks.sources.storage import checkpoint_root, input_fingerprint, is_directory
 from batchworks.sources.tables import read_table, table_path
 from batchworks.streaming.sinks import maintain_keyed_table
 from batchworks.streaming.sources import stream_table
@@ -42,7 +41,13 @@ STATE_FORMAT = 1
 
 
 def progress_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Stable state folder of ``job`` reading ``source`` with the current state layout."""
+    """Stable state folder of ``job`` reading ``source`` with the current state layout.
+
+    A folder grows by new files, which continue its progress. A table that is a single file can
+    only be rewritten, so its size and time are part of the name and a new file starts anew.
+    """
+    if not is_directory(spark, source):
+        source = f"{source}:{input_fingerprint(spark, [source])}"
     key = hashlib.sha1(f"{STATE_FORMAT}:{source}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/batchworks/streams/{job}-{key}"
 
@@ -50,7 +55,7 @@ def progress_folder(spark: SparkSession, job: str, source: str) -> str:
 def title_word_count_stream(titles: DataFrame, stop_words: DataFrame, folder: str) -> DataFrame:
     pieces = titles.select(F.explode(tokenize(F.col("title"), WORD_SEPARATORS)).alias("_p"))
     normalized = pieces.select(normalize_token(F.col("_p")).alias("word"))
-    stops = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")).where("_stop IS NOT NULL").distinct())
+    stops = stop_words.select(F.col("word").alias("_stop")).where("_stop IS NOT NULL").distinct()
     kept = normalized.join(stops, normalized["word"] == stops["_stop"], "left").where(F.col("_stop").isNull())
     counts = kept.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return maintain_keyed_table(counts, ["word"], folder)

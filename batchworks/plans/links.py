@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from batchworks.operators.aggregates import integer_stats
-from batchworks.operators.joins import broadcast_if_small
 from batchworks.operators.ranking import rank_by_fewer, top_n
 
 
@@ -99,9 +98,9 @@ def popularity_league(page_links: DataFrame, league: DataFrame) -> DataFrame:
     """(page, rank): league pages of the graph ranked by how many have strictly fewer in-links.
 
     ``league`` has a ``page_id`` column; repeats have no effect and ids outside the graph get
-    no row. The league is a side list, broadcast once its size has been checked.
+    no row.
     """
-    members = broadcast_if_small(league.select(F.col("page_id").alias("page")).distinct())
+    members = league.select(F.col("page_id").alias("page")).distinct()
     counts = link_counts(page_links).join(members, "page", "left_semi")
     return rank_by_fewer(counts, "in_links", broadcast_histogram=True).select("page", "rank").orderBy("rank", "page")
 

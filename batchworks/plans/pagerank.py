@@ -19,14 +19,14 @@ continue from its last completed round (Spark's ``_SUCCESS`` marker shows comple
 
 from __future__ import annotations
 
-import uuid
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from batchworks.plans.links import edges, page_stats
 from batchworks.sources.storage import new_folder
-from batchworks.sources.versioned import VersionedTable
+from batchworks.sources.versioned import VersionedTable, save_bucketed
 
 
 @dataclass
@@ -42,16 +42,6 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def save_bucketed(df: DataFrame, column: str, buckets: int, path: str) -> DataFrame:
-    """Write ``df`` bucketed by ``column`` at ``path``; return the registered table.
-
-    No sort order is written: the joins that read the buckets sort within partitions anyway.
-    """
-    name = f"bw_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def prepare_graph(page_links: DataFrame, folder: str | None = None) -> PageRankGraph:
     """Merge the rows of each page_id, weight each distinct link by its repeats, save both tables."""
     spark = page_links.sparkSession
@@ -59,7 +49,8 @@ def prepare_graph(page_links: DataFrame, folder: str | None = None) -> PageRankG
     buckets = bucket_count(spark)
     links = edges(page_links)
     multiplicity = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
-    degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    listed = F.coalesce(F.size("links"), F.lit(0))
+    degree = page_links.groupBy(F.col("page_id").alias("src")).agg(F.sum(listed).alias("out_degree"))
     shares = multiplicity.join(degree, "src").select(
         "src", "dst", (F.col("times") / F.col("out_degree")).alias("share")
     )
@@ -81,11 +72,12 @@ def initial_ranks(graph: PageRankGraph) -> DataFrame:
 def step(graph: PageRankGraph, ranks: DataFrame, beta: float, track_change: bool = False) -> DataFrame:
     """One round of the damped recurrence over all nodes.
 
-    With ``track_change`` the result also has ``change`` = |new rank - previous rank|.
+    With ``track_change`` the result also has ``change`` = |new rank - previous rank|. The join
+    hashes a bucket of ranks, so the edges are streamed past it and never sorted.
     """
     teleport = (1.0 - beta) / graph.n if graph.n else 0.0
     incoming = (
-        graph.shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        graph.shares.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), "src")
         .groupBy("dst")
         .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
     )
@@ -151,27 +143,37 @@ def rank_mass(store: RoundStore, rounds: int) -> DataFrame:
     return out
 
 
+def rounds_needed(n: int, beta: float, rel_tol: float) -> int:
+    """After how many rounds every rank is within ``rel_tol`` (relative) of the fixed point.
+
+    Two rank vectors are at most 2 apart in the L1 norm, and each round shrinks that by beta.
+    """
+    return math.ceil(math.log(2 / (rel_tol * (1 - beta) / max(n, 1))) / math.log(1 / beta))
+
+
 def run_to_fixed_point(
     graph: PageRankGraph,
     beta: float,
     store: RoundStore,
     rel_tol: float = 5e-7,
     block: int = 8,
-    max_rounds: int = 1000,
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
 
     The map is a beta-contraction in the L1 norm, so the distance to the fixed point is at
     most beta / (1 - beta) times the last round's L1 change, and no rank is below
-    (1 - beta) / n. The loop stops once that bound is under ``rel_tol`` of the smallest rank.
+    (1 - beta) / n. The loop stops once that bound is under ``rel_tol`` of the smallest rank, and
+    at the latest after ``rounds_needed``: on very large graphs rounding alone can keep the
+    measured change above the bound.
     Rounds run in blocks of ``block`` per Spark job; the last round of a block observes its
     L1 change while it is written, so checking costs no extra job.
     """
     floor_rank = (1.0 - beta) / graph.n if graph.n else 0.0
     ranks = store.save(0, initial_ranks(graph))
     done = 0
-    while done < max_rounds:
-        size = min(block, max_rounds - done)
+    most = rounds_needed(graph.n, beta, rel_tol)
+    while done < most:
+        size = min(block, most - done)
         chained = ranks
         for _ in range(size - 1):
             chained = step(graph, chained, beta)

@@ -32,20 +32,6 @@ def quarantined_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("reason", missing_reason()).where(F.col("reason").isNotNull())
 
 
-def tip_sums_by_weekday_hour(trips: DataFrame) -> DataFrame:
-    """(weekday, hour, tip_sum, trips): the mergeable state behind the weekday-hour means."""
-    return (
-        valid_trips(trips)
-        .select(
-            weekday_name(F.col("dropoff_at")).alias("weekday"),
-            F.hour("dropoff_at").alias("hour"),
-            F.col("tip"),
-        )
-        .groupBy("weekday", "hour")
-        .agg(F.sum("tip").alias("tip_sum"), F.count(F.lit(1)).alias("trips"))
-    )
-
-
 def avg_tip_by_weekday_hour(trips: DataFrame) -> DataFrame:
     """(weekday, hour, avg_tip) for every weekday and hour that has trips."""
     return (

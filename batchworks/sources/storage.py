@@ -59,6 +59,15 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(status.getPath().toString()) for status in found] if found else []
 
 
+def require_committed(spark: SparkSession, path: str) -> None:
+    """Fail if the finished write at ``path`` left no ``_SUCCESS`` marker: readers of saved
+    state go by the marker and would pass over the write without a word."""
+    if not list_paths(spark, f"{path}/_SUCCESS"):
+        raise RuntimeError(
+            f"no _SUCCESS marker in {path}; set mapreduce.fileoutputcommitter.marksuccessfuljobs to true"
+        )
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """A short digest of the files under ``paths`` (names, sizes, modification times) and params."""
     jvm = spark.sparkContext._jvm

@@ -22,8 +22,8 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path``: (line)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line of every file under ``path``: (line). Only a newline ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def key_value_line(key: Column, *values: Column) -> Column:

@@ -12,7 +12,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchworks.sources.storage import list_paths
+from batchworks.sources.storage import list_paths, require_committed
+
+
+def save_bucketed(df: DataFrame, column: str, buckets: int, path: str) -> DataFrame:
+    """Write ``df`` bucketed by ``column`` at ``path`` and return the written table.
+
+    Spark takes the buckets of a table from the catalog, so it is registered for as long as it
+    takes to read its description. No sort order is written: the joins that read the buckets
+    need none.
+    """
+    spark, name = df.sparkSession, f"bw_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    require_committed(spark, path)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+    return table
 
 
 class VersionedTable:
@@ -30,10 +45,9 @@ class VersionedTable:
         path = f"{self._version_dir(version)}/{uuid.uuid4().hex[:12]}"
         if self.bucket_column is None:
             df.write.parquet(path)
+            require_committed(self.spark, path)
             return self.spark.read.parquet(path)
-        name = f"bw_{uuid.uuid4().hex}"
-        df.write.bucketBy(self.buckets, self.bucket_column).option("path", path).saveAsTable(name)
-        return self.spark.table(name)
+        return save_bucketed(df, self.bucket_column, self.buckets, path)
 
     def _completed(self, version: int) -> str | None:
         found = list_paths(self.spark, f"{self._version_dir(version)}/*/_SUCCESS")

@@ -7,16 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from batchworks.sources.storage import list_paths
+from batchworks.sources.storage import list_paths, require_committed
 
 BATCH = "_batch"
 
 
-def upsert_rows(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """``table`` with the rows of the batch's keys replaced by the batch rows."""
-    return table.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-
 def run_stream(
     stream: DataFrame,
     folder: str,
@@ -53,6 +48,7 @@ class UpdateLog:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         path = f"{self.folder}/batch={batch_id:09d}/{uuid.uuid4().hex[:12]}"
         rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.parquet(path)
+        require_committed(self.spark, path)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -87,6 +83,7 @@ class UpdateLog:
         if paths:
             path = f"{self.folder}/snapshot={upto:09d}/{uuid.uuid4().hex[:12]}"
             self._newest(paths).write.parquet(path)
+            require_committed(self.spark, path)
 
     def latest_rows(self, schema) -> DataFrame:
         """The newest row of every key (hash aggregate of the newest batch, then a semi join)."""
