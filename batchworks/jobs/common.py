@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from batchworks.sources.storage import new_folder
-from batchworks.sources.textio import write_lines
+from batchworks.sources.storage import new_folder, report_folder
+from batchworks.sources.textio import read_lines, write_lines
 
 
 def publish(
@@ -22,17 +22,39 @@ def publish(
     that table, and return the table (in ``order`` when given).
 
     ``report`` maps the result to a one-column DataFrame of lines; the lines are written in
-    ``order`` to ``<run folder>/report``.
+    ``order`` to a new folder among the reports called ``name``.
     """
     folder = new_folder(spark, name)
     result.write.parquet(f"{folder}/table")
     table = spark.read.parquet(f"{folder}/table")
     if report is not None:
-        ordered = table.orderBy(*order) if order else table
-        write_lines(report(ordered), f"{folder}/report", single_file=single_file)
+        if single_file:
+            ordered = table.repartition(1).sortWithinPartitions(*order)
+        else:
+            ordered = table.orderBy(*order) if order else table
+        write_lines(report(ordered), report_folder(spark, name))
     return table.orderBy(*order) if order else table
 
 
+def written_and_read(name: str, table: DataFrame, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``lines`` as the report ``name``, read it back and return ``parse`` of its lines.
+
+    Fails unless the parsed rows are the rows of ``table``. The two are compared by their number
+    and two sums over row hashes, so nothing is sorted or joined for it.
+    """
+    spark = table.sparkSession
+    folder = report_folder(spark, name)
+    write_lines(lines, folder)
+    back = parse(read_lines(spark, folder))
+
+    def digest(rows: DataFrame):
+        code = F.xxhash64(*rows.columns)
+        return rows.agg(F.count("*"), F.bit_xor(code), F.sum(code.cast("decimal(38,0)"))).first()
+
+    if digest(back) != digest(table):
+        raise ValueError(f"the rows read from {folder} differ from those written")
+    return back
+
 
 def publish_checked(spark: SparkSession, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
     """Write rows with a ``reason`` column (null for clean rows) in one pass, partitioned into

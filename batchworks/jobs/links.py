@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from batchworks.jobs.common import publish
+from batchworks.jobs.common import publish, written_and_read
 from batchworks.plans import links as plan
 from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
-from batchworks.sources.textio import adjacency_line, key_value_line, parse_adjacency, read_lines, write_lines
+from batchworks.sources.textio import (
+    adjacency_line,
+    key_value_line,
+    parse_adjacency,
+    read_lines,
+    split_key_value,
+    write_lines,
+)
 
 LINKS = "page_links"
 LEAGUE = "league_pages"
@@ -148,3 +155,24 @@ def adjacency_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "adjacency_text")
     write_lines(links.select(adjacency_line(F.col("page_id"), F.col("links")).alias("line")), folder)
     return parse_adjacency(read_lines(spark, folder))
+
+
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate islands of the link graph, with their sizes."""
+    return plan.link_components(_links(spark, data_dir))
+
+
+def league_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links lead from the nearest league page to each page."""
+    league = read_table(spark, data_dir, LEAGUE).select(F.col("page_id").alias("page"))
+    return plan.distance_from(_links(spark, data_dir), league)
+
+
+def link_count_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the in-link counts as page<TAB>count text, read them back and check them."""
+    counts = publish(spark, "link_counts", plan.link_counts(_links(spark, data_dir)))
+    lines = counts.select(key_value_line(F.col("page"), F.col("in_links")))
+    return written_and_read(
+        "link_count_report", counts, lines,
+        lambda t: split_key_value(t).select(F.col("key").cast("bigint").alias("page"), F.col("value").cast("bigint").alias("in_links")),
+    )

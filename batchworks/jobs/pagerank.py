@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from batchworks.jobs.common import publish
+from batchworks.jobs.common import publish, written_and_read
 from batchworks.operators.ranking import top_n
 from batchworks.plans import pagerank as plan
 from batchworks.sources.storage import checkpoint_root, input_fingerprint, new_folder
 from batchworks.sources.tables import read_table, table_path
-from batchworks.sources.textio import key_value_line
+from batchworks.sources.textio import key_value_line, split_key_value
 
 LINKS = "page_links"
 LEAGUE = "league_pages"
@@ -170,3 +170,13 @@ def league_pagerank_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return tied.withColumn("rank", F.min("_pos").over(Window.partitionBy("_group")).cast("bigint")).select(
         "page", "pagerank", "rank"
     )
+
+
+def pagerank_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten-round ranks as node<TAB>rank text in ascending order, read them back and
+    check that every rank is the same 64-bit number."""
+    ranks, _ = _run(spark, data_dir, ROUNDS, BETA, "pagerank_report_round_trip")
+    return written_and_read(
+        "pagerank_report", ranks, _rank_lines(ranks.orderBy("rank", "node")),
+        lambda t: split_key_value(t).select(F.col("key").cast("bigint").alias("node"), F.col("value").cast("double").alias("rank")),
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from batchworks.jobs.common import publish, publish_checked
 from batchworks.plans import trips as plan
+from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
+from batchworks.sources.textio import TRIP_FIELDS, read_trips_text, trip_lines, write_lines
 
 TRIPS = "taxi_trips"
 
@@ -58,6 +60,18 @@ SELECT * FROM taxi_trips WHERE dropoff_at IS NOT NULL AND tip IS NOT NULL
 """
 
 
+ZONE_HOUR_BALANCE_SQL = """
+WITH m AS (
+  SELECT pu_zone AS zone, date_trunc('hour', pickup_at) AS hour_start, 1 AS up, 0 AS off FROM taxi_trips
+  UNION ALL
+  SELECT do_zone, date_trunc('hour', dropoff_at), 0, 1 FROM taxi_trips WHERE dropoff_at IS NOT NULL
+), h AS (SELECT zone, hour_start, sum(up)::BIGINT AS pickups, sum(off)::BIGINT AS dropoffs FROM m GROUP BY ALL)
+SELECT *, (sum(dropoffs - pickups) OVER (PARTITION BY zone ORDER BY hour_start))::BIGINT AS surplus FROM h
+"""
+
+TRIP_TEXT_LOAD_SQL = "SELECT dropoff_at, tip FROM taxi_trips WHERE dropoff_at IS NOT NULL AND tip IS NOT NULL"
+
+
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRIPS)
 
@@ -102,3 +116,16 @@ def best_tip_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, "best_tip_day_report", plan.best_tip_day_lines(best), lambda t: t.select("line"),
         order=[F.col("hour")],
     )
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick-ups, drop-offs and the surplus of arrived cabs per zone and hour."""
+    return plan.zone_hour_balance(read_table(spark, data_dir, TRIPS))
+
+
+def trip_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips as comma-separated text with a header, and load the good records."""
+    folder = new_folder(spark, "trip_text")
+    write_lines(spark.createDataFrame([(",".join(TRIP_FIELDS),)], "line string"), f"{folder}/header")
+    write_lines(trip_lines(read_table(spark, data_dir, TRIPS)), f"{folder}/records")
+    return read_trips_text(spark, f"{folder}/*", on_error="drop")

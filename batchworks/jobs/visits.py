@@ -230,3 +230,13 @@ def visitor_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     first = table.write(0, plan.visitor_summary(log.where(F.col("row_id") % 2 == 0)))
     batch = plan.visitor_summary(log.where(F.col("row_id") % 2 != 0))
     return table.write(1, plan.merge_summaries(first, batch))
+
+
+def visitor_host_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last appointment and number of visits of each visitor with each host."""
+    return plan.visitor_host_history(_log(spark, data_dir))
+
+
+def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of visitors in the building at once on each day, and when."""
+    return plan.daily_peak_occupancy(_log(spark, data_dir))

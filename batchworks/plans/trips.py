@@ -7,7 +7,7 @@ every such trip: zero and negative tips and repeated records count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from batchworks.functions.formats import fixed_half_up, float32_text
 from batchworks.functions.times import weekday_name
@@ -92,3 +92,23 @@ def best_tip_day_lines(best: DataFrame) -> DataFrame:
         "\t", F.col("hour").cast("string"), F.upper("weekday"), fixed_half_up(F.col("avg_tip"), 6)
     )
     return best.select("hour", line.alias("line"))
+
+
+def zone_hour_balance(trips: DataFrame) -> DataFrame:
+    """(zone, hour_start, pickups, dropoffs, surplus): trips that begin and end in each zone and
+    clock hour, and the zone's drop-offs less its pick-ups up to and including that hour."""
+
+    def moves(zone: str, at: str, pickups: int) -> DataFrame:
+        hour = F.window(F.col(at), "1 hour")["start"]
+        return trips.where(F.col(at).isNotNull()).select(
+            F.col(zone).alias("zone"), hour.alias("hour_start"), F.lit(pickups).alias("up"), F.lit(1 - pickups).alias("off")
+        )
+
+    hours = (
+        moves("pu_zone", "pickup_at", 1)
+        .unionByName(moves("do_zone", "dropoff_at", 0))
+        .groupBy("zone", "hour_start")
+        .agg(F.sum("up").alias("pickups"), F.sum("off").alias("dropoffs"))
+    )
+    so_far = Window.partitionBy("zone").orderBy("hour_start")
+    return hours.withColumn("surplus", F.sum(F.col("dropoffs") - F.col("pickups")).over(so_far))

@@ -11,7 +11,7 @@ compared exactly, so an empty middle name leaves a trailing space.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from batchworks.functions.formats import fixed_half_up
 from batchworks.functions.text import field_at
@@ -261,3 +261,64 @@ def daily_visit_counts(log: DataFrame) -> DataFrame:
         )
         .where(F.col("day").isNotNull())
     )
+
+
+def visitor_host_history(log: DataFrame) -> DataFrame:
+    """(visitor, host, first_visit, last_visit, visits) over readable appointments."""
+    return (
+        visits(log)
+        .groupBy(visitor_key().alias("visitor"), host_key().alias("host"))
+        .agg(
+            F.min("appointment").alias("first_visit"),
+            F.max("appointment").alias("last_visit"),
+            F.count("appointment").alias("visits"),
+        )
+        .where(F.col("visits") > 0)
+    )
+
+
+def daily_peak_occupancy(log: DataFrame) -> DataFrame:
+    """(day, peak, peak_at): the most visitors present in one minute of each day, and the first
+    such minute.
+
+    A visitor is present from the minute of arrival to that of departure, both included, if both
+    are readable and at most a day apart. Arrivals and departures are first summed by minute, so
+    the running total of a day has 1,440 rows at most however many visitors came.
+    """
+    f = fields()
+    stays = log.select(parse_mdy_hm(field_at(f, 6)).alias("arrival"), parse_mdy_hm(field_at(f, 8)).alias("departure"))
+    stay = minutes_between(F.col("arrival"), F.col("departure"))
+    stays = stays.where((F.col("departure") >= F.col("arrival")) & (stay <= DAY_MINUTES))
+
+    def minute(ts: str) -> Column:
+        return F.hour(ts) * 60 + F.minute(ts)
+
+    first, last = F.to_date("arrival"), F.to_date("departure")
+    # Each day of a stay with the minutes of coming and going; a visit can go on past midnight.
+    days = F.when(
+        first == last, F.array(F.struct(first.alias("day"), minute("arrival").alias("begin"), minute("departure").alias("end")))
+    ).otherwise(
+        F.array(
+            F.struct(first.alias("day"), minute("arrival").alias("begin"), F.lit(DAY_MINUTES - 1).alias("end")),
+            F.struct(last.alias("day"), F.lit(0).alias("begin"), minute("departure").alias("end")),
+        )
+    )
+    moves = stays.select(F.inline(days)).select(
+        "day",
+        F.inline(
+            F.array(
+                F.struct(F.col("begin").alias("minute"), F.lit(1).alias("change")),
+                F.struct((F.col("end") + 1).alias("minute"), F.lit(-1).alias("change")),
+            )
+        ),
+    )
+    changes = moves.groupBy("day", "minute").agg(F.sum("change").alias("change"))
+    present = F.sum("change").over(Window.partitionBy("day").orderBy("minute"))
+    most = changes.withColumn("present", present).groupBy("day").agg(
+        F.max(F.struct("present", (-F.col("minute")).alias("before"))).alias("most")
+    )
+    at = F.make_timestamp_ntz(
+        F.year("day"), F.month("day"), F.dayofmonth("day"),
+        F.floor(-F.col("most.before") / 60).cast("int"), (-F.col("most.before") % 60).cast("int"), F.lit(0),
+    )
+    return most.select("day", F.col("most.present").alias("peak"), at.alias("peak_at"))

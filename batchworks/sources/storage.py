@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/batchworks/{label}-{uuid.uuid4().hex[:12]}"
 
 
+REPORTS = "spark.batchworks.reports.dir"
+
+
+def report_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a run's report ``name``: ``<reports folder>/<name>/<UTC time>-<hex>``.
+
+    The reports folder is the session's ``spark.batchworks.reports.dir``, or ``reports`` below
+    the checkpoint root. Nothing is overwritten: the last folder by name is the current report.
+    """
+    root = spark.conf.get(REPORTS, None) or f"{checkpoint_root(spark)}/batchworks/reports"
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/{name}/{stamp}-{uuid.uuid4().hex[:6]}"
+
+
+def current_report(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest complete report ``name``, or None."""
+    parent = report_folder(spark, name).rsplit("/", 1)[0]
+    found = list_paths(spark, f"{parent}/*/_SUCCESS")
+    return max(found).rsplit("/", 1)[0] if found else None
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

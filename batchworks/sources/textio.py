@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def write_lines(lines: DataFrame, path: str) -> None:
     """Write the single string column of ``lines`` as text part files under ``path``.
 
-    Order is kept: a sorted DataFrame gives part files in sort order. ``single_file`` funnels
-    the lines through one task to give one file, for small reports only. ``path`` must not
-    exist yet: nothing already there is removed. Jobs write every report to a new folder of
-    their run, so a rerun leaves a fresh, complete report rather than editing an old one.
+    Order is kept: a sorted DataFrame gives part files in sort order. ``path`` must not exist
+    yet: nothing already there is removed.
     """
-    out = lines.coalesce(1) if single_file else lines
-    out.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,15 +101,34 @@ def read_posts_text(spark: SparkSession, path: str, on_error: str = "fail") -> D
     return posts.select("post_id", "post_type", "accepted_answer_id", "parent_id", "score", "tag")
 
 
-def read_trips_text(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated trip records as (dropoff_at, tip): field 2 'y-M-d H:m:s', field 13 the
-    tip. Unreadable values become null (and are left out by the tip analyses)."""
+TRIP_FIELDS = (
+    "vendor_id", "pickup_at", "dropoff_at", "passenger_count", "trip_distance", "rate_code", "store_fwd", "pu_zone",
+    "do_zone", "payment_type", "fare", "extra", "mta_tax", "tip", "tolls", "surcharge", "total",
+)
+
+
+def trip_lines(trips: DataFrame) -> DataFrame:
+    """(line): each trip as its 17 comma-separated fields; nulls are empty, times have no fraction."""
+    fields = [F.substring_index(F.col(c).cast("string"), ".", 1) if c.endswith("_at") else F.col(c).cast("string") for c in TRIP_FIELDS]
+    return trips.select(F.array_join(F.array(*fields), ",", "").alias("line"))
+
+
+def read_trips_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Comma-separated trip records as (dropoff_at, tip): field 2 'y-M-d H:m:s', field 13 the tip.
+
+    A record without such a time or number, a header line for one, fails the load, or is left
+    out with ``on_error`` 'drop'.
+    """
     fields = F.split(F.col("line"), ",", -1)
     raw_time = F.coalesce(F.get(fields, 2), F.lit(""))
     parts = F.split(raw_time, "[- :]", -1)
     stamp = F.when(
-        raw_time.rlike(r"^\d{1,4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"),
+        raw_time.rlike(r"^\d{1,4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"),
         F.try_make_timestamp_ntz(*[F.get(parts, i).cast("int") for i in range(6)]),
     )
     tip = F.get(fields, 13).try_cast("double")
-    return read_lines(spark, path).select(stamp.alias("dropoff_at"), tip.alias("tip"))
+    trips = read_lines(spark, path).select("line", stamp.alias("dropoff_at"), tip.alias("tip"))
+    good = F.col("dropoff_at").isNotNull() & F.col("tip").isNotNull()
+    if on_error == "fail":
+        good = good | F.raise_error(F.concat(F.lit("bad trip record: "), F.col("line"))).cast("boolean")
+    return trips.where(good).select("dropoff_at", "tip")

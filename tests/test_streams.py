@@ -6,6 +6,7 @@ import pytest
 from batchworks.jobs import streams as jobs
 from batchworks.plans import posts as post_plan
 from batchworks.plans import words as word_plan
+from batchworks.sources.versioned import VersionedTable
 from batchworks.streaming.sources import stream_table
 from batchworks.streaming.tag_stats import maintain_tag_stats
 from tests.oracle import assert_same_rows, duck
@@ -93,3 +94,31 @@ def test_trip_windows_take_late_rows_after_restart(spark):
     assert_same_rows(
         got, [(dt.datetime(2017, 1, 5, 8, 0), 3, 3.0), (dt.datetime(2017, 1, 9, 23, 0), 1, 2.0)]
     )
+
+
+def test_old_files_and_rewritten_tables_count(spark, tmp_path):
+    trip = "timestamp_ntz'2017-01-0{} 10:00:00' AS dropoff_at, 1.0D AS tip"
+    folder = str(tmp_path / "taxi_trips.parquet")
+    for day in (1, 2, 3):
+        spark.sql("SELECT " + trip.format(day)).coalesce(1).write.parquet(f"{folder}/part={day}")
+        if day == 2:
+            for name in os.listdir(f"{folder}/part=2"):
+                os.utime(f"{folder}/part=2/{name}", (10**9, 10**9))
+    windows = jobs.hourly_trip_windows_stream(stream_table(spark, folder, 1), str(tmp_path / "state"))
+    assert windows.count() == 3
+
+    (tmp_path / "single").mkdir()
+    table = str(tmp_path / "single" / "taxi_trips.parquet")
+    for rows in (1, 5):
+        spark.sql("SELECT " + trip.format(1)).toPandas().loc[[0] * rows].to_parquet(table, coerce_timestamps="us")
+        assert jobs.hourly_trip_windows(spark, str(tmp_path / "single")).first().trips == rows
+
+
+def test_writes_without_marker_are_refused(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        with pytest.raises(RuntimeError, match="_SUCCESS"):
+            VersionedTable(spark, str(tmp_path)).write(1, spark.range(3))
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
