@@ -37,7 +37,7 @@ FROM taxi_trips WHERE dropoff_at IS NOT NULL AND tip IS NOT NULL GROUP BY 1
 
 
 # Layout of the saved stream state; a change to a job's state or output starts new progress.
-STATE_FORMAT = 1
+STATE_FORMAT = 2
 
 
 def progress_folder(spark: SparkSession, job: str, source: str) -> str:

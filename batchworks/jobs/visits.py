@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from batchworks.functions.times import MDY_HM
@@ -10,7 +12,7 @@ from batchworks.plans import visits as plan
 from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
 from batchworks.sources.textio import key_value_line
-from batchworks.sources.versioned import VersionedTable
+from batchworks.streaming.sinks import UpdateLog
 
 LOG = "visit_log"
 
@@ -219,17 +221,25 @@ def daily_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_visit_counts(_log(spark, data_dir))
 
 
-def visitor_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise even row_id lines into a table, then merge the odd row_id lines into it.
+def merge_log_batches(spark: SparkSession, folder: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Fold batches of log lines in turn into the visitor summary table below ``folder``.
 
-    The summary table is bucketed by visitor, so the merge's full outer join shuffles only
-    the new batch's summary.
+    A batch writes the new summary of its own visitors only; the table is the newest row of
+    every visitor. The order of the batches does not matter.
     """
+    log = UpdateLog(spark, folder, ["visitor"])
+    for i, batch in enumerate(batches):
+        summary = plan.visitor_summary(batch)
+        known = log.latest_rows(summary.schema).join(summary.select("visitor"), "visitor", "left_semi")
+        log.append(i, plan.merge_summaries(known, summary))
+    return log.latest_rows(summary.schema)
+
+
+def visitor_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the lines with even row_id into a table, then merge those with odd row_id."""
     log = _log(spark, data_dir)
-    table = VersionedTable(spark, new_folder(spark, "visitor_summary_merge"), bucket_column="visitor")
-    first = table.write(0, plan.visitor_summary(log.where(F.col("row_id") % 2 == 0)))
-    batch = plan.visitor_summary(log.where(F.col("row_id") % 2 != 0))
-    return table.write(1, plan.merge_summaries(first, batch))
+    halves = [log.where(F.col("row_id") % 2 == 0), log.where(F.col("row_id") % 2 != 0)]
+    return merge_log_batches(spark, new_folder(spark, "visitor_summary_merge"), halves)
 
 
 def visitor_host_history(spark: SparkSession, data_dir: str) -> DataFrame:

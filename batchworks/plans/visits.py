@@ -78,10 +78,13 @@ def sample_complete(log: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_S
     return eligible.select("row_id", "line").sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def _pair() -> Column:
+    return F.concat(visitor_key(), F.lit(";"), host_key())
+
+
 def pair_counts(log: DataFrame) -> DataFrame:
     """(pair, count): rows per 'f0 f1 f2;f19 f20' over all lines."""
-    pair = F.concat(visitor_key(), F.lit(";"), host_key())
-    return visits(log).groupBy(pair.alias("pair")).agg(F.count(F.lit(1)).alias("count"))
+    return visits(log).groupBy(_pair().alias("pair")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_pairs(log: DataFrame, n: int = 10) -> DataFrame:
@@ -90,16 +93,18 @@ def top_pairs(log: DataFrame, n: int = 10) -> DataFrame:
 
 
 def frequent_pairs(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """(pair, est_count) for pairs holding at least ``share`` of all lines.
+    """(pair, est_count) for every pair holding at least ``share`` of all lines, with estimated
+    counts; pairs with under half of that share are never listed.
 
-    Counts come from the partially aggregated pair counts, so they are exact; the total line
-    count is one distributed count.
+    A sketch of the most frequent pairs is all that leaves a task, whatever the number of pairs.
     """
-    total = log.count()
+    sketch = visits(log).agg(
+        F.call_function("approx_top_k", _pair(), F.lit(int(2 / share)), F.lit(int(100 / share))).alias("top"), F.count(F.lit(1)).alias("total")
+    )
     return (
-        pair_counts(log)
-        .where(F.col("count") >= F.lit(share * total))
-        .select("pair", F.col("count").alias("est_count"))
+        sketch.select("total", F.inline("top"))
+        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        .select(F.col("item").alias("pair"), F.col("count").alias("est_count"))
     )
 
 
@@ -286,7 +291,9 @@ def daily_peak_occupancy(log: DataFrame) -> DataFrame:
     the running total of a day has 1,440 rows at most however many visitors came.
     """
     f = fields()
-    stays = log.select(parse_mdy_hm(field_at(f, 6)).alias("arrival"), parse_mdy_hm(field_at(f, 8)).alias("departure"))
+    times = F.struct(parse_mdy_hm(field_at(f, 6)).alias("arrival"), parse_mdy_hm(field_at(f, 8)).alias("departure"))
+    # Inlined as a row of their own, the times are parsed once and not again for every use below.
+    stays = log.select(F.inline(F.array(times)))
     stay = minutes_between(F.col("arrival"), F.col("departure"))
     stays = stays.where((F.col("departure") >= F.col("arrival")) & (stay <= DAY_MINUTES))
 

@@ -21,22 +21,16 @@ from batchworks.streaming.sinks import maintain_keyed_table
 def question_states(posts: DataFrame) -> DataFrame:
     """Streaming (question_id, is_question, tag, has_accepted, answers) over de-duplicated posts."""
     distinct = posts.dropDuplicates(["post_id"])
-    questions = distinct.where(F.col("post_type") == QUESTION).select(
-        F.col("post_id").alias("question_id"),
-        F.lit(True).alias("is_q"),
-        F.coalesce(F.col("tag"), F.lit("")).alias("q_tag"),
-        F.col("accepted_answer_id").isNotNull().alias("accepted"),
-        F.lit(0).cast("bigint").alias("answer"),
-    )
-    answers = distinct.where((F.col("post_type") == ANSWER) & F.col("parent_id").isNotNull()).select(
-        F.col("parent_id").alias("question_id"),
-        F.lit(False).alias("is_q"),
-        F.lit(None).cast("string").alias("q_tag"),
-        F.lit(False).alias("accepted"),
-        F.lit(1).cast("bigint").alias("answer"),
-    )
+    is_question, is_answer = F.col("post_type") == QUESTION, F.col("post_type") == ANSWER
     return (
-        questions.unionByName(answers)
+        distinct.where(is_question | (is_answer & F.col("parent_id").isNotNull()))
+        .select(
+            F.when(is_question, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"),
+            is_question.alias("is_q"),
+            F.when(is_question, F.coalesce(F.col("tag"), F.lit(""))).alias("q_tag"),
+            (is_question & F.col("accepted_answer_id").isNotNull()).alias("accepted"),
+            is_answer.cast("bigint").alias("answer"),
+        )
         .groupBy("question_id")
         .agg(
             F.bool_or("is_q").alias("is_question"),

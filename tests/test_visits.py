@@ -5,6 +5,7 @@ import pytest
 
 from batchworks.jobs import visits as jobs
 from batchworks.plans import visits as plan
+from batchworks.sources.storage import new_folder
 from tests.oracle import assert_same_rows, duck, rows_of
 
 # Made-up visitor-log records for the test; the last two are a truncated line and a blank one.
@@ -64,11 +65,14 @@ def test_hourly_punctuality_signs_and_bound(log):
     assert lines == [(9, "9\t3 1 -10.0 1 5.0 5.0"), (10, "10\t1 1 -1440.0 0 0.0 1440.0")]
 
 
-def test_merge_equals_whole_summary(log):
+def test_merge_equals_whole_summary(log, spark):
     whole = plan.visitor_summary(log)
     a = plan.visitor_summary(log.where("row_id % 2 = 0"))
     b = plan.visitor_summary(log.where("row_id % 2 = 1"))
     assert_same_rows(plan.merge_summaries(a, b), whole)
+    halves = [log.where("row_id % 2 = 0"), log.where("row_id % 2 = 1")]
+    for batches in (halves, halves[::-1]):
+        assert_same_rows(jobs.merge_log_batches(spark, new_folder(spark, "merged"), batches), whole)
 
 
 def test_sample_bound(spark, sf_mid):
