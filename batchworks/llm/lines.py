@@ -83,8 +83,8 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFram
                 if spans.is_valid:
                     edges = np.zeros(len(lines) + 1, dtype=np.int64)
                     for span in spans.as_py():
-                        edges[span["first"]] += 1
-                        edges[span["last"] + 1] -= 1
+                        edges[min(span["first"], len(lines))] += 1
+                        edges[min(span["last"] + 1, len(lines))] -= 1
                     covered = np.cumsum(edges) > 0
                     lines = [line for line, gone in zip(lines, covered) if not gone]
                     text = "\n".join(lines)

@@ -174,14 +174,12 @@ def _choose_landmarks(learning: DataFrame, toxic: int, clean: int) -> np.ndarray
     share = (F.col("t") + F.col("c")) / (toxic + clean)
     excess = (F.col("t") / toxic - F.col("c") / max(clean, 1)) / F.sqrt(share * (1 - share) + 1e-6)
     best = counts.where(excess > 0).orderBy(excess.desc(), "code").limit(40 * LANDMARKS).collect()
-    chosen = np.zeros(0, dtype=np.uint32)
-    for row in best:
-        code = np.array([row.code], dtype=np.uint32)
-        if not len(chosen) or kernel(chosen, code).max() < 0.8:
-            chosen = np.append(chosen, code)
-        if len(chosen) == LANDMARKS:
-            break
-    return chosen
+    codes = np.array([row.code for row in best], dtype=np.uint32)
+    chosen, unlike = [], np.ones(len(codes), dtype=bool)
+    while unlike.any() and len(chosen) < LANDMARKS:
+        chosen.append(int(unlike.argmax()))
+        unlike &= kernel(codes, codes[chosen[-1:]])[:, 0] < 0.8
+    return codes[chosen]
 
 
 def _separate(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:

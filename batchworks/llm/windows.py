@@ -149,9 +149,9 @@ def _without_repeats(length: int):
                 total.append(len(words))
                 if spans.is_valid:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    for span in spans.as_py():
-                        edges[span["begin"]] += 1
-                        edges[span["begin"] + span["count"] + length - 1] -= 1
+                    for span in spans.as_py():  # rows that share an id may be shorter than their spans
+                        edges[min(span["begin"], len(words))] += 1
+                        edges[min(span["begin"] + span["count"] + length - 1, len(words))] -= 1
                     words = list(compress(words, np.cumsum(edges[:-1]) == 0))
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -174,7 +174,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     Returns per document ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` (kept
     words joined by one space). Windows are judged on the texts as given, not on what is left. Null and empty texts have no words and keep the empty
     text; other columns of ``docs`` are ignored; an empty table gives an empty result. Repeats
-    within a single document stay.
+    within a single document stay, as do those between rows that share a ``doc_id``; such rows lose
+    the spans found in either.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     spans = repeated_windows(docs, length).groupBy("doc_id").agg(

@@ -114,3 +114,10 @@ def test_first_lines_stay_and_later_ones_go(spark):
     rows = {r.doc_id: r for r in remove_repeated_lines(doc_table(spark, docs)).collect()}
     assert [rows[i].text for i in (1, 2, 3, 4)] == ["a\nb\nc\nd", "new\nend", "a\nb", "p\nq\nr"]
     assert [rows[i].n_removed for i in (1, 2, 3, 4)] == [0, 3, 0, 3]
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, remove_repeated_lines])
+def test_rows_that_share_an_id_are_all_returned(spark, operator):
+    text = "\n".join(f"line {i} of a text" for i in range(40))
+    docs = doc_table(spark, [(1, text), (2, "short"), (2, "own start\n" + text), (2, "short"), (None, text)])
+    assert operator(docs.where("doc_id is not null")).count() == 4
