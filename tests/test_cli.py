@@ -3,7 +3,7 @@ from batchworks.__main__ import available_jobs, main
 
 def test_every_job_is_listed(capsys):
     jobs = available_jobs()
-    assert len(jobs) == 68
+    assert len(jobs) == 79
     assert {"pagerank_fixed", "streaming_tag_stats", "best_tip_day_per_hour", "visit_log_parse"} <= set(jobs)
     main(["--list"])
     assert "title_word_count" in capsys.readouterr().out
