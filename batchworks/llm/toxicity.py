@@ -30,6 +30,7 @@ LANDMARKS = 192
 NEAREST = 0.55
 
 _CODES = 32
+_WORD_START = 31
 _PLACES = list(combinations(range(WINDOW_LETTERS), 3))
 _WEIGHTS = np.array([DECAY ** (k - i - 2) for i, _, k in _PLACES], dtype=np.float32)
 
@@ -44,12 +45,12 @@ class Model(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """The letters a to z as 1 to 26 in either case, all other letters as 27 to 31, the rest as 0."""
+    """The letters a to z as 1 to 26 in either case, all other letters as 27 to 30, the rest as 0."""
     table = np.zeros(0x110000, dtype=np.uint8)
     for point in range(0x30000):
         if chr(point).isalpha():
             letter = ord(chr(point).lower()[0])
-            table[point] = letter - 96 if 97 <= letter <= 122 else 27 + letter % 5
+            table[point] = letter - 96 if 97 <= letter <= 122 else 27 + letter % 4
     return table
 
 
@@ -57,7 +58,8 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The letter windows of each word, packed five bits a letter, and the text of each.
 
     Characters that are not letters are dropped from a word, and letters that stand alone one
-    after the other are read as one word, so ``i.d-i o t`` is not hidden.
+    after the other are read as one word, so ``i.d-i o t`` is not hidden. A sign of its own marks
+    where a word starts: the same letters often mean nothing further inside a word.
     """
     points, first = code_points(chunk.data, chunk.starts)
     letters = _letters()[points]
@@ -77,6 +79,8 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     joined = np.zeros(len(begins), dtype=bool)
     joined[1:] = single[1:] & single[:-1] & (text[begins[1:]] == text[begins[:-1]])
     begins = begins[~joined]
+    letters, text = np.insert(letters, begins, _WORD_START), np.insert(text, begins, text[begins])
+    begins = begins + np.arange(len(begins))
     sizes = np.diff(np.append(begins, len(letters)))
     rest = np.repeat(begins + sizes, sizes) - np.arange(len(letters))
     codes = np.zeros(len(letters), dtype=np.uint32)
@@ -84,7 +88,7 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     for k in range(WINDOW_LETTERS):
         codes = codes << np.uint32(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint32)
     whole = rest >= WINDOW_LETTERS
-    whole[begins] = sizes >= 3
+    whole[begins] = sizes >= 4
     return codes[whole], text[whole]
 
 
