@@ -23,11 +23,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from batchworks.llm.texts import SPACE, Chunk, code_points, text_chunks
 
-WINDOW_LETTERS = 6
+WINDOW_LETTERS = 7
 DECAY = 0.8
 LEARNING_ROWS = 4000
 LANDMARKS = 192
 NEAREST = 0.55
+CERTAINTY = 4.5
 
 _CODES = 32
 _WORD_START = 31
@@ -71,7 +72,7 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     word = np.cumsum(space) + text
     letters, text, word = letters[kept], text[kept], word[kept]
     if not len(letters):
-        return np.zeros(0, dtype=np.uint32), text
+        return np.zeros(0, dtype=np.uint64), text
     new = np.ones(len(letters), dtype=bool)
     new[1:] = word[1:] != word[:-1]
     begins = np.flatnonzero(new)
@@ -83,10 +84,10 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     begins = begins + np.arange(len(begins))
     sizes = np.diff(np.append(begins, len(letters)))
     rest = np.repeat(begins + sizes, sizes) - np.arange(len(letters))
-    codes = np.zeros(len(letters), dtype=np.uint32)
-    padded = np.concatenate((letters, np.zeros(WINDOW_LETTERS, np.uint8))).astype(np.uint32)
+    codes = np.zeros(len(letters), dtype=np.uint64)
+    padded = np.concatenate((letters, np.zeros(WINDOW_LETTERS, np.uint8))).astype(np.uint64)
     for k in range(WINDOW_LETTERS):
-        codes = codes << np.uint32(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint32)
+        codes = codes << np.uint64(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint64)
     whole = rest >= WINDOW_LETTERS
     whole[begins] = sizes >= 4
     return codes[whole], text[whole]
@@ -94,7 +95,7 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 def _subsequences(codes: np.ndarray) -> np.ndarray:
     """The three-letter subsequences of each window, as numbers; 0 where it has too few letters."""
-    letters = [(codes >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
+    letters = [(codes >> np.uint64(5 * (WINDOW_LETTERS - 1 - k)) & np.uint64(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
     found = np.stack([letters[i] * 1024 + letters[j] * 32 + letters[k] for i, j, k in _PLACES], axis=1)
     found[np.stack([letters[k] == 0 for _, _, k in _PLACES], axis=1)] = 0
     return found
@@ -120,7 +121,7 @@ def kernel(codes: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=4)
 def _landmark_table(landmarks: bytes) -> np.ndarray:
     """The weight of every subsequence in every landmark, each landmark at length one."""
-    found = _subsequences(np.frombuffer(landmarks, dtype=np.uint32))
+    found = _subsequences(np.frombuffer(landmarks, dtype=np.uint64))
     table = np.zeros((_CODES**3, len(found)), dtype=np.float32)
     for place, weight in enumerate(_WEIGHTS):
         np.add.at(table, (found[:, place], np.arange(len(found))), weight)
@@ -144,7 +145,7 @@ def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
     if not len(codes) or not len(landmarks):
         return result
     bounds = _upper_bounds(landmarks.tobytes())
-    letters = [(codes >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
+    letters = [(codes >> np.uint64(5 * (WINDOW_LETTERS - 1 - k)) & np.uint64(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
     most, least = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
     for (i, j, k), weight in zip(_PLACES, _WEIGHTS, strict=True):
         most += weight * bounds[letters[i] * 1024 + letters[j] * 32 + letters[k]]
@@ -164,9 +165,10 @@ def _choose_landmarks(learning: DataFrame, toxic: int, clean: int) -> np.ndarray
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             codes, text = _windows(chunk)
-            pairs = np.unique(codes.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64))
-            marked = chunk.rows.column("toxic").to_numpy(zero_copy_only=False)[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-            kinds, which = np.unique(pairs >> np.uint64(32), return_inverse=True)
+            # A code takes 35 bits, and a chunk has far fewer texts than the other 29 can number.
+            pairs = np.unique(codes << np.uint64(29) | text.astype(np.uint64))
+            marked = chunk.rows.column("toxic").to_numpy(zero_copy_only=False)[(pairs & np.uint64((1 << 29) - 1)).astype(np.int64)]
+            kinds, which = np.unique(pairs >> np.uint64(29), return_inverse=True)
             hits, all_ = np.bincount(which, marked, len(kinds)), np.bincount(which, minlength=len(kinds))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(kinds.astype(np.int64)), pa.array(hits.astype(np.int64)), pa.array((all_ - hits).astype(np.int64))],
@@ -177,8 +179,10 @@ def _choose_landmarks(learning: DataFrame, toxic: int, clean: int) -> np.ndarray
     counts = counts.groupBy("code").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).where("t >= 2")
     share = (F.col("t") + F.col("c")) / (toxic + clean)
     excess = (F.col("t") / toxic - F.col("c") / max(clean, 1)) / F.sqrt(share * (1 - share) + 1e-6)
-    best = counts.where(excess > 0).orderBy(excess.desc(), "code").limit(40 * LANDMARKS).collect()
-    codes = np.array([row.code for row in best], dtype=np.uint32)
+    # In standard errors: windows that a few toxic texts share by chance would only add noise.
+    sure = excess * float(np.sqrt(toxic * clean / (toxic + clean))) >= CERTAINTY if clean else excess > 0
+    best = counts.where(sure).orderBy(excess.desc(), "code").limit(40 * LANDMARKS).collect()
+    codes = np.array([row.code for row in best], dtype=np.uint64)
     chosen, unlike = [], np.ones(len(codes), dtype=bool)
     while unlike.any() and len(chosen) < LANDMARKS:
         chosen.append(int(unlike.argmax()))
@@ -232,7 +236,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARNING_ROWS) -> Mode
     learning = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
-    landmarks = _choose_landmarks(learning, toxic, clean) if toxic else np.zeros(0, dtype=np.uint32)
+    landmarks = _choose_landmarks(learning, toxic, clean) if toxic else np.zeros(0, dtype=np.uint64)
     if not len(landmarks):
         return Model(landmarks, np.zeros(0), 0.0, 1.0, -30.0)
 
