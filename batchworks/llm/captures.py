@@ -18,7 +18,6 @@ and only files whose task has finished are listed, so a lost executor leaves not
 from __future__ import annotations
 
 import gzip
-import hashlib
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -81,39 +80,39 @@ def _open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload an earlier page already has."""
-    facts = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
-    facts = facts.where(F.col("size") >= SHARED_BYTES)
+    """``revisit`` (page id), ``same`` (payload digest) and ``refers_to`` of the pages whose payload
+    an earlier page already has."""
+    facts = pages.where(F.octet_length("html") >= SHARED_BYTES).select("page_id", "digest")
     first = facts.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return facts.join(first, "digest").where("page_id != refers_to").select(F.col("page_id").alias("revisit"), "refers_to")
+    later = facts.join(first, "digest").where("page_id != refers_to")
+    return later.select(F.col("page_id").alias("revisit"), F.col("digest").alias("same"), "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write one WARC record per page below ``folder`` and return where each one lies: ``key``
-    (URL key and page id), ``page_id``, ``file``, ``offset`` and ``length``.
+    (URL key, page id and payload digest), ``page_id``, ``file``, ``offset`` and ``length``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Null pages have an empty payload, null URLs an
-    empty key; rows with a null ``page_id`` are left out and other columns ignored.
+    empty key; rows with a null ``page_id`` are left out and other columns ignored. Every row gets a
+    record, rows that share a ``page_id`` too.
     """
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    records = pages.join(_revisits(pages), F.col("page_id") == F.col("revisit"), "left").select(
-        "page_id", "url", "html", "refers_to"
-    )
+    pages = pages.withColumn("digest", F.sha2("html", 256))
+    known = (F.col("page_id") == F.col("revisit")) & (F.col("digest") == F.col("same"))
+    records = pages.join(_revisits(pages), known, "left").select("page_id", "url", "html", "digest", "refers_to")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(folder)
         name, out, offset = f"{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             keys, offsets, lengths = [], [], []
-            for page_id, url, html, refers_to in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                payload = html.encode()
-                digest = hashlib.sha256(payload).hexdigest()
-                member = gzip.compress(_record(page_id, url, payload, digest, refers_to), 6, mtime=0)
+            for page_id, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                member = gzip.compress(_record(page_id, url, html.encode(), digest, refers_to), 6, mtime=0)
                 if out is None:
                     files.create_dir(f"{root}/archives")
                     out = files.open_output_stream(f"{root}/archives/{name}", compression=None)
                 out.write(member)
-                keys.append(f"{url_key(url)} {page_id}")
+                keys.append(f"{url_key(url)} {page_id} {digest}")
                 offsets.append(offset)
                 lengths.append(len(member))
                 offset += len(member)
@@ -205,8 +204,8 @@ class CaptureIndex:
 def read_captures(spark: SparkSession, keys: DataFrame, folder: str) -> DataFrame:
     """Look up ``key`` values in the index below ``folder`` and read their records.
 
-    Returns ``page_id``, ``record_type``, ``refers_to``, ``payload`` and ``url`` for each key that
-    the index has. Keys are looked up in sorted order and records read in file order, so blocks
+    Returns ``page_id``, ``record_type``, ``refers_to``, ``payload``, ``url`` and ``digest`` (that of
+    the full payload, as recorded) for each key that the index has. Keys are looked up in sorted order and records read in file order, so blocks
     and archives are each opened by few tasks.
     """
     # One row per index file, so as many as the sort had partitions.
@@ -238,31 +237,35 @@ def read_captures(spark: SparkSession, keys: DataFrame, folder: str) -> DataFram
                     "refers_to": int(refers_to[10:-1]) if refers_to else None,
                     "payload": payload,
                     "url": fields["WARC-Target-URI"],
+                    "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                 })
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema(
-        [("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()), ("url", pa.string())]
+        [("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()), ("url", pa.string()),
+         ("digest", pa.string())]
     )
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     places = keys.select("key").repartitionByRange(partitions, "key").sortWithinPartitions("key").mapInArrow(
         located, "file string, offset long, length long"
     )
     return places.repartition(partitions, "file").sortWithinPartitions("file", "offset").mapInArrow(
-        read, "page_id long, record_type string, refers_to long, payload binary, url string"
+        read, "page_id long, record_type string, refers_to long, payload binary, url string, digest string"
     )
 
 
 def captured_payloads(captures: DataFrame) -> DataFrame:
-    """``payload_bytes`` and ``payload_digest`` (SHA-256) of each capture's full payload; a
-    revisit's is that of the response it refers to."""
+    """``payload_bytes`` and ``payload_digest`` (SHA-256) of each page's full payload; a revisit's is
+    that of the response it refers to. Repeated rows of a page give one row; pages that share an id
+    but not the payload give one each."""
     facts = captures.select(
-        "page_id", "record_type", "refers_to",
-        F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest"),
+        "page_id", "record_type", "refers_to", "digest",
+        F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("actual"),
     )
     originals = facts.where("record_type = 'response'").select(
-        F.col("page_id").alias("of"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")
+        F.col("page_id").alias("of"), F.col("size").alias("payload_bytes"), F.col("actual").alias("payload_digest")
     )
-    return facts.join(originals, F.coalesce("refers_to", "page_id") == F.col("of")).select(
+    same = (F.coalesce("refers_to", "page_id") == F.col("of")) & (F.col("digest") == F.col("payload_digest"))
+    return facts.join(originals, same).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    ).distinct()
