@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from batchworks.sources.storage import new_folder
 
@@ -33,10 +33,19 @@ _STEP = Fraction(61803398874989484820458683436564, 10**32)
 _FAR_STEP = (_STEP * 2**20) % 1
 
 
+def _copy() -> Column:
+    """Tells rows that share a ``doc_id`` apart: 1, 2 and so on, in the order of their contents."""
+    return F.row_number().over(Window.partitionBy("doc_id").orderBy("_content"))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words in the text (null: 0)."""
+    """``doc_id``, ``copy`` (1, or more for further rows with that id), ``source`` and ``size``, the
+    number of words in the text (null: 0)."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    return docs.where("doc_id is not null").select("doc_id", "source", words.cast("long").alias("size"))
+    counted = docs.where("doc_id is not null").select(
+        "doc_id", "source", words.cast("long").alias("size"), F.xxhash64("text", "source").alias("_content")
+    )
+    return counted.select("doc_id", _copy().alias("copy"), "source", "size")
 
 
 def source_targets(
@@ -106,7 +115,8 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
 
 
 def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix, as pieces of documents: ``slot``, ``doc_id``, ``first_word`` (from 0), ``words``.
+    """The mix, as pieces of documents: ``slot``, ``doc_id``, ``copy``, ``first_word`` (from 0)
+    and ``words``.
 
     Each source's pieces add up to its target, rounded down to whole words, so a document is taken
     at most as often as the target allows. The last slots of a source come after the scheduled
@@ -121,26 +131,26 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
         "part",
         (F.sum("total").over(Window.partitionBy("number").orderBy("part")) - F.col("total")).alias("before"),
     )
-    within = F.sum("size").over(Window.partitionBy("number", "part").orderBy("mixed", "doc_id")) - F.col("size")
+    within = F.sum("size").over(Window.partitionBy("number", "part").orderBy("mixed", "doc_id", "copy")) - F.col("size")
     placed = docs.withColumn("within", within).join(parts, ["number", "part"])
     # Every round through the source's stream takes the document again, up to the quota.
     rounds = F.sequence(F.lit(0).cast("long"), F.floor((F.col("quota") - 1) / F.col("source_size")))
     taken = placed.where("quota > 0").select(
-        "doc_id", "number", "size", "quota", (F.col("before") + F.col("within")).alias("at"), "source_size", F.explode(rounds).alias("round")
+        "doc_id", "copy", "number", "size", "quota", (F.col("before") + F.col("within")).alias("at"), "source_size", F.explode(rounds).alias("round")
     )
     taken = taken.withColumn("begin", F.col("at") + F.col("round") * F.col("source_size")).where("begin < quota")
     taken = taken.withColumn("end", F.least(F.col("begin") + F.col("size"), "quota"))
     blocks = F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))
-    pieces = taken.select("doc_id", "number", "begin", "end", F.explode(blocks).alias("block"))
+    pieces = taken.select("doc_id", "copy", "number", "begin", "end", F.explode(blocks).alias("block"))
     low = F.greatest("begin", F.col("block") * block_words)
     high = F.least("end", (F.col("block") + 1) * block_words)
     pieces = pieces.select(
-        "number", "block", "doc_id", (low - F.col("begin")).alias("first_word"), (high - low).alias("words")
+        "number", "block", "doc_id", "copy", (low - F.col("begin")).alias("first_word"), (high - low).alias("words")
     )
     slots = int(sources.agg(F.coalesce(F.sum(F.ceil(F.col("quota") / block_words)), F.lit(0))).first()[0])
     late = F.lit(slots) + F.col("block")
     return pieces.join(schedule(targets, slots), ["number", "block"], "left").select(
-        F.coalesce("slot", late).alias("slot"), "doc_id", "first_word", "words"
+        F.coalesce("slot", late).alias("slot"), "doc_id", "copy", "first_word", "words"
     )
 
 
@@ -157,16 +167,17 @@ def document_shares(
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source) and ``taken``. Null
     and empty texts have size 0 and are never taken; documents without a source form a source of
-    their own; rows with a null ``doc_id`` are left out; other columns are ignored; an empty table
-    gives an empty result. The order depends on the ids alone, so reruns agree.
+    their own; rows that share a ``doc_id`` are taken each for itself, and those with a null one are
+    left out; other columns are ignored; an empty table gives an empty result. The order depends on
+    the ids alone, so reruns agree.
     """
     sizes = _saved_sizes(docs)
     targets = source_targets(sizes, weights, share, most)
-    taken = mixed_pieces(sizes, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mixed_pieces(sizes, targets).groupBy("doc_id", "copy").agg(F.sum("words").alias("taken"))
     of = targets.withColumnRenamed("source", "of")
     return (
         sizes.join(of, F.col("source").eqNullSafe(F.col("of")))
-        .join(taken, "doc_id", "left")
+        .join(taken, ["doc_id", "copy"], "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
 
@@ -175,14 +186,17 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE,
     """The mixed corpus: every piece of text with its ``slot``, and all columns of its document.
 
     Sorting by ``slot`` gives the training order. ``text`` holds the words of the piece joined by
-    one space. A column of ``docs`` named ``slot`` is replaced.
+    one space. A column of ``docs`` named ``slot`` is replaced. Rows that share a ``doc_id`` are taken
+    each for itself, and those with a null one are left out.
     """
     docs = docs.drop("slot")
     sizes = _saved_sizes(docs)
     pieces = mixed_pieces(sizes, source_targets(sizes, weights, share, most)).select(
-        F.col("doc_id").alias("_of"), F.col("slot").alias("_slot"), F.col("first_word").alias("_first"), F.col("words").alias("_words")
+        F.col("doc_id").alias("_of"), F.col("copy").alias("_nth"), F.col("slot").alias("_slot"), F.col("first_word").alias("_first"), F.col("words").alias("_words")
     )
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     text = F.array_join(F.slice(words, F.col("_first").cast("int") + 1, F.col("_words").cast("int")), " ")
-    joined = docs.join(pieces, F.col("doc_id") == F.col("_of"))
+    numbered = docs.withColumn("_content", F.xxhash64("text", "source")).withColumn("_copy", _copy())
+    # The number is compared as a difference, so that the join keeps the window's partitions by id.
+    joined = numbered.join(pieces, (F.col("doc_id") == F.col("_of")) & (F.col("_copy") - F.col("_nth") == 0))
     return joined.select(F.col("_slot").alias("slot"), *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])

@@ -33,6 +33,17 @@ def test_archives_give_back_every_page(spark):
     assert captures.read_captures(spark, unknown, folder).count() == 0
 
 
+def test_archives_of_pages_that_share_an_id(spark):
+    pages = [(1, "u", "x" * 200), (1, "u", "x" * 200), (1, "v", "x" * 200), (1, "u", "y" * 200), (0, "u", "y" * 200), (2, "w", "x" * 200)]
+    folder = new_folder(spark, "test-archives")
+    places = captures.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    captures.write_index(places, folder)
+    found = captures.captured_payloads(captures.read_captures(spark, places, folder)).collect()
+    x, y = (hashlib.sha256((c * 200).encode()).hexdigest() for c in "xy")
+    assert places.count() == len(pages) and len(found) == 4
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in found} == {(0, y, None), (1, x, None), (1, y, 0), (2, x, 1)}
+
+
 def test_empty_archives(spark):
     folder = new_folder(spark, "test-archives")
     places = captures.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
@@ -140,6 +151,15 @@ def test_mixed_text_is_what_the_shares_say(spark):
     assert words == {doc: taken for doc, taken in shares.items() if taken}
 
 
+def test_rows_that_share_an_id_are_mixed_each_for_itself(spark):
+    rows = [(i % 20, f"w{i % 30} " * 100 * (1 + i % 30), "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shares = mixing.document_shares(docs).collect()
+    assert len(shares) == 60 and all(r.taken <= 2 * r.size for r in shares)
+    assert sum(r.taken for r in shares) == pytest.approx(1.5 * sum(r.size for r in shares), abs=2)
+    assert sum(len(r.text.split()) for r in mixing.mix(docs).collect()) == sum(r.taken for r in shares)
+
+
 def test_pipeline_drops_copies_leaks_and_insults(spark, tmp_path):
     rng = random.Random(12)
     vocabulary = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
