@@ -1,10 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-A document is compared with a test item only where they share a seed, a run of a few words of the
-item. All runs of all items are counted over the whole corpus first, and an item's seeds are the
-rarer half of its runs, so everyday phrases start no comparisons. Around each seed the passage is
-aligned with the item word by word; edits, swapped words and small gaps lower the score but do not
-hide the copy.
+A document is compared with a test item only where they share a seed, a run of a few words. Every
+run of an item is a seed, since an edited copy may have kept none but the everyday phrases. Around
+each seed the passage is aligned with the item word by word; edits, swapped words and small gaps
+lower the score but do not hide the copy.
 """
 
 from __future__ import annotations
@@ -49,30 +48,6 @@ class _Items:
         order = np.argsort(runs[at], kind="stable")
         self.runs, self.item, self.at = runs[at][order], item[at][order], (at - self.first[item[at]])[order]
 
-    def keep(self, wanted: np.ndarray) -> None:
-        self.runs, self.item, self.at = self.runs[wanted], self.item[wanted], self.at[wanted]
-
-
-def _corpus_counts(docs: DataFrame, runs: np.ndarray, size: int) -> np.ndarray:
-    """In how many places of the corpus each run of words occurs."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_bytes, of_words = RollingHash(), RollingHash(0xC2B2AE3D27D4EB4F)
-        total = np.zeros(len(runs), dtype=np.int64)
-        for chunk in text_chunks(batches):
-            words, _ = _words(chunk.data, chunk.starts, of_bytes)
-            found = of_words.windows(words, size)
-            at = np.minimum(np.searchsorted(runs, found), len(runs) - 1)
-            total += np.bincount(at[runs[at] == found], minlength=len(runs))
-        hit = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(total[hit])], names=["run", "n"])
-
-    result = np.zeros(len(runs), dtype=np.int64)
-    counts = docs.select("text").mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    for row in counts.collect():  # one row for each run of this block of items at most
-        result[row.run] = row.n
-    return result
-
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman scores of pairs of word sequences, and the passage word each one ends at.
@@ -174,6 +149,7 @@ def contaminated(
     One row per document and item: ``doc_id``, ``item_id``, ``score`` (alignment score as a part
     of the item's score with itself, ``min_score`` to 1) and ``last_word``, the word of the
     document at which the copy ends. Words are compared without punctuation and the case of A-Z.
+    A copy is found if it has kept ``seed_words`` words of the item in a row, however common.
     Null texts and items shorter than a seed match nothing; equal items are each reported; other
     columns are ignored; an empty table on either side gives an empty result.
     """
@@ -188,13 +164,6 @@ def contaminated(
         known = _Items(rows.column("text").to_pylist(), seed_words)
         if not len(known.runs):
             continue
-        kinds, which = np.unique(known.runs, return_inverse=True)
-        counts = _corpus_counts(docs, kinds, seed_words)[which]
-        order = np.lexsort((counts, known.item))
-        begins = np.searchsorted(known.item[order], np.arange(len(known.first) - 1))
-        sizes = np.bincount(known.item, minlength=len(begins))
-        middle = counts[order][np.minimum(begins + sizes // 2, len(order) - 1)]
-        known.keep(counts <= middle[known.item])
         ids = rows.column("item_id")
         result = result.union(
             docs.mapInArrow(

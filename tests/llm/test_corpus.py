@@ -95,6 +95,21 @@ def test_exact_and_edited_copies_are_found(spark):
     assert contaminated(table.where("false"), benchmark).count() == 0
 
 
+def test_copies_with_many_changed_words_are_found(spark):
+    rng = random.Random(9)
+    vocabulary = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    items = [[rng.choice(vocabulary) for _ in range(60)] for _ in range(30)]
+    rows = []
+    for i, item in enumerate(items):
+        copy = list(item)
+        for at in rng.sample(range(60), (9, 12, 15)[i % 3]):
+            copy[at] = f"new{at}"
+        rows.append((i, " ".join([rng.choice(vocabulary) for _ in range(100)] + copy)))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(doc_table(spark, rows), benchmark).collect()}
+    assert found == {(i, i) for i in range(30)}
+
+
 def targets_by_hand(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
