@@ -126,9 +126,9 @@ def _stretches(buckets: int, length: int):
             content, owner = chunk.data.tobytes(), {}
             runs = np.empty(len(row), dtype=RUN)
             runs["doc"], runs["begin"], runs["count"] = ids[row], begins - chunk.starts[row], counts
-            spans = zip(begins.tolist(), (begins + counts + length - 1).tolist(), row.tolist(), strict=True)
+            spans = zip(begins.tolist(), (begins + counts + length - 1).tolist(), ids[row].tolist(), strict=True)
             # Texts are in order of their ids, so the first of equal stretches has the smallest.
-            known = np.array([owner.setdefault(content[a:b], r) != r for a, b, r in spans], dtype=bool)
+            known = np.array([owner.setdefault(content[a:b], doc) != doc for a, b, doc in spans], dtype=bool)
             target = (keys % np.uint64(buckets)).astype(np.int64) * 2 + known
             order = np.argsort(target, kind="stable")
             target, begins, counts, runs = target[order], begins[order], counts[order], runs[order]

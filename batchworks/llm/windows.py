@@ -69,7 +69,7 @@ def _window_runs(buckets: int, length: int):
             new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
             owner = row[order][np.flatnonzero(new)][np.cumsum(new) - 1]
             repeat = np.empty(len(hashes), dtype=bool)
-            repeat[order] = row[order] > owner
+            repeat[order] = ids[row[order]] > ids[owner]
             breaks = np.ones(len(hashes), dtype=bool)
             breaks[1:] = (
                 (keys[1:] != keys[:-1]) | (repeat[1:] != repeat[:-1]) | (place[1:] != place[:-1] + 1) | (row[1:] != row[:-1])

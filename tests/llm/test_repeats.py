@@ -121,3 +121,11 @@ def test_rows_that_share_an_id_are_all_returned(spark, operator):
     text = "\n".join(f"line {i} of a text" for i in range(40))
     docs = doc_table(spark, [(1, text), (2, "short"), (2, "own start\n" + text), (2, "short"), (None, text)])
     assert operator(docs.where("doc_id is not null")).count() == 4
+
+
+@pytest.mark.parametrize("operator, kept", [(remove_repeated_passages, "kept_text"), (remove_repeated_strings, "kept")])
+def test_a_row_that_occurs_twice_keeps_its_text(spark, operator, kept):
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = doc_table(spark, [(1, text), (1, text), (2, text), (3, "other")]).coalesce(1)
+    found = sorted((r.doc_id, r[kept] if kept == "kept_text" else r[kept].decode()) for r in operator(docs).collect())
+    assert found == [(1, text), (1, text), (2, ""), (3, "other")]
