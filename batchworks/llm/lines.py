@@ -2,7 +2,7 @@
 
 Every three consecutive lines of a document form a window; blank lines are passed over. Windows
 are compared over all documents, the first occurrence (smallest document id, then smallest line)
-stays, and every line covered by a later occurrence goes.
+stays, and every line covered by a later occurrence goes. Documents without an id come last.
 """
 
 from __future__ import annotations
@@ -11,15 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW_LINES = 3
 
 
+def document_key() -> Column:
+    """Tells documents apart that share an id or have none; rows with equal id and text are one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id``, ``first`` and ``last`` line number, and a 128-bit hash (``h1``, ``h2``) of each
-    window. Lines are compared without their outer white space."""
+    """``doc_id``, ``document`` (a hash of id and text), ``first`` and ``last`` line number, and a
+    128-bit hash (``h1``, ``h2``) of each window. Lines are compared without their outer white space."""
     lines = F.split(F.col("text"), "\n")
     numbered = F.filter(
         F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.btrim(line, F.lit(" \t\r\v\f")).alias("line"))),
@@ -38,22 +43,23 @@ def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
             F.xxhash64(F.lit(1), *parts).alias("h2"),
         )
 
-    windows = docs.select("doc_id", numbered.alias("lines")).select(
-        "doc_id", F.explode(F.transform(starts, window)).alias("w")
+    windows = docs.select("doc_id", document_key().alias("document"), numbered.alias("lines")).select(
+        "doc_id", "document", F.explode(F.transform(starts, window)).alias("w")
     )
-    return windows.select("doc_id", "w.*")
+    return windows.select("doc_id", "document", "w.*")
 
 
 def later_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """The windows that repeat an earlier one, collected per document in ``spans``."""
+    """The windows that repeat an earlier one, collected per ``document`` in ``spans``."""
     windows = line_windows(docs, size)
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "first", "document")
     origins = (
         windows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("origin"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    later = windows.join(origins, ["h1", "h2"]).where(F.struct("doc_id", "first") != F.col("origin"))
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    later = windows.join(origins, ["h1", "h2"]).where(place != F.col("origin"))
+    return later.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
@@ -62,14 +68,15 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFram
     Returns every row of ``docs`` with all its columns, ``text`` being the lines that stay, and
     adds ``n_lines`` and ``n_removed`` (a column of ``docs`` with such a name is replaced).
     Documents with fewer than ``size`` lines that are not blank have no window and stay whole;
-    null texts stay null, with no lines; an empty table gives an empty result.
+    null texts stay null, with no lines; an empty table gives an empty result. Documents that share
+    an id are judged each for itself, but rows with the same id and text stay or go together.
     """
     docs = docs.drop("n_lines", "n_removed")
     spans = later_windows(docs.select("doc_id", "text"), size).select(
-        F.col("doc_id").alias("_of"), F.col("spans").alias("_spans")
+        F.col("document").alias("_of"), F.col("spans").alias("_spans")
     )
     rest = [c for c in docs.columns if c != "text"]
-    joined = docs.join(spans, F.col("doc_id") == F.col("_of"), "left").select(
+    joined = docs.join(spans, document_key() == F.col("_of"), "left").select(
         F.struct(*rest).alias("row"), "text", F.col("_spans").alias("spans")
     )
 

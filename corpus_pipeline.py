@@ -30,20 +30,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates; no id comes last."""
+    keyed = docs.withColumn("_key", lines.document_key())
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    ids = keyed.select("_key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_key").alias("place")).distinct()
+    kept = groups.join(ids, F.col("doc_id") == F.col("_key")).groupBy("component_id").agg(F.min("place").alias("place"))
+    return keyed.join(kept.select("place._key"), "_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a copy of a benchmark item."""
-    leaks = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", lines.document_key())
+    texts = keyed.select(F.col("_key").alias("doc_id"), "text")
+    leaks = decontamination.contaminated(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: pieces of the documents' texts in the order of ``slot``."""
-    return mixing.mix(docs)
+    # Documents without an id are mixed under a stand-in.
+    named = docs.withColumn("_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    return mixing.mix(named).select("slot", *[F.col("_id").alias(c) if c == "doc_id" else c for c in docs.columns])
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -202,6 +203,28 @@ def test_pipeline_drops_copies_leaks_and_insults(spark, tmp_path):
     assert mixed <= kept and len(mixed) > 30
 
 
+def stages_after_toxicity(spark, folder, rows):
+    """What the stages before the mix leave of ``rows``, and the ids in the mix."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang", "'s' as source", "char_length(text) as n_chars")
+    spark.createDataFrame([(1, "w1 w2 w3 w4 w5 w6 w7 w8 w9")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, folder)
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    return Counter((r.doc_id, r.text) for r in docs.collect()), {r.doc_id for r in mixed.collect()}
+
+
+def numbered_lines(name, count=6):
+    return "\n".join(" ".join(f"{name}{line}-{k}" for k in range(12)) for line in range(count))
+
+
+def test_documents_without_an_id_stay_but_come_last(spark, tmp_path):
+    a, b, c = map(numbered_lines, "abc")
+    rows = [(None, a), (5, a), (None, b), (None, c), (None, "w1 w2 w3 w4 w5 w6 w7 w8 w9")]
+    left, mixed = stages_after_toxicity(spark, str(tmp_path), rows)
+    assert left == {(5, a): 1, (None, b): 1, (None, c): 1}
+    assert mixed == {5, None}
+
+
 def test_stages_take_empty_tables(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(random_docs(1), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
