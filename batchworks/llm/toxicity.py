@@ -2,7 +2,8 @@
 
 Two short strings are alike if they share letter subsequences; a subsequence that is stretched
 over more letters counts less. So an insult with a letter put in or left out, spelt with dots, or
-with another ending still resembles the original. The kernel compares letter windows of a text
+with another ending still resembles the original. Letters put in stretch a word beyond its window, so
+landmarks are also looked for in longer windows, with up to two letters in between. The kernel compares letter windows of a text
 with a fixed set of landmark strings (the Nyström method): a text is described by its closest
 window to each landmark, these values are whitened by the landmarks' own kernel matrix, and a
 linear support vector machine separates the classes. Landmarks are the letter windows that set
@@ -21,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from batchworks.llm.texts import SPACE, Chunk, code_points, text_chunks
+from batchworks.llm.texts import SPACE, Chunk, code_points, spread, text_chunks
 
 WINDOW_LETTERS = 6
 DECAY = 0.8
 LEARNING_ROWS = 4000
 LANDMARKS = 192
 NEAREST = 0.55
+PUT_IN = 2
 
 _CODES = 32
+_SPAN = WINDOW_LETTERS + PUT_IN
+_STRETCHED_LETTERS = 5  # shorter landmarks turn up with gaps in ordinary words
 _PLACES = list(combinations(range(WINDOW_LETTERS), 3))
 _WEIGHTS = np.array([DECAY ** (k - i - 2) for i, _, k in _PLACES], dtype=np.float32)
 
@@ -53,8 +57,8 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """The letter windows of each word, packed five bits a letter, and the text of each.
+def _windows(chunk: Chunk, length: int = WINDOW_LETTERS) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``length`` letters of each word, packed five bits a letter, and the text of each.
 
     Characters that are not letters are dropped from a word, and letters that stand alone one
     after the other are read as one word, so ``i.d-i o t`` is not hidden.
@@ -69,7 +73,7 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     word = np.cumsum(space) + text
     letters, text, word = letters[kept], text[kept], word[kept]
     if not len(letters):
-        return np.zeros(0, dtype=np.uint32), text
+        return np.zeros(0, dtype=np.uint64), text
     new = np.ones(len(letters), dtype=bool)
     new[1:] = word[1:] != word[:-1]
     begins = np.flatnonzero(new)
@@ -79,10 +83,10 @@ def _windows(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     begins = begins[~joined]
     sizes = np.diff(np.append(begins, len(letters)))
     rest = np.repeat(begins + sizes, sizes) - np.arange(len(letters))
-    codes = np.zeros(len(letters), dtype=np.uint32)
-    padded = np.concatenate((letters, np.zeros(WINDOW_LETTERS, np.uint8))).astype(np.uint32)
-    for k in range(WINDOW_LETTERS):
-        codes = codes << np.uint32(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint32)
+    codes = np.zeros(len(letters), dtype=np.uint64)
+    padded = np.concatenate((letters, np.zeros(length, np.uint8)))
+    for k in range(length):
+        codes = codes << np.uint64(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint64)
     whole = rest >= WINDOW_LETTERS
     whole[begins] = sizes >= 3
     return codes[whole], text[whole]
@@ -129,16 +133,50 @@ def _upper_bounds(landmarks: bytes) -> np.ndarray:
     return _landmark_table(landmarks).max(axis=1)
 
 
+def stretched(spans: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where a landmark stands whole in a long window, from its first letter on, with one or two
+    letters put in: the window, the landmark, and ``DECAY`` for each letter put in."""
+    letters = [(spans >> np.uint64(5 * (_SPAN - 1 - k)) & np.uint64(31)).astype(np.int32) for k in range(_SPAN)]
+    marks = np.stack([landmarks >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31) for k in range(WINDOW_LETTERS)], axis=1)
+    sizes = (marks > 0).sum(axis=1)
+    # Landmarks by their first three letters.
+    begins = (landmarks >> np.uint32(5 * (WINDOW_LETTERS - 3))).astype(np.int64)
+    order = np.argsort(begins, kind="stable")
+    order = order[sizes[order] >= _STRETCHED_LETTERS]
+    bounds = np.searchsorted(begins[order], np.arange(_CODES**3 + 1))
+    many = np.diff(bounds)
+    found = []
+    for j, k in combinations(range(1, 3 + PUT_IN), 2):
+        start = letters[0] << 10 | letters[j] << 5 | letters[k]
+        window = np.flatnonzero(many[start] > 0)
+        start = start[window]
+        mark, window = order[spread(bounds[start], many[start])], np.repeat(window, many[start])
+        matched, end = np.full(len(mark), 3), np.full(len(mark), k)
+        for place in range(k + 1, _SPAN):
+            wanted = marks[mark, np.minimum(matched, WINDOW_LETTERS - 1)]
+            hit = (matched < sizes[mark]) & (letters[place][window] == wanted)
+            matched[hit] += 1
+            end[hit] = place
+        extra = end + 1 - sizes[mark]
+        whole = (matched == sizes[mark]) & (extra > 0) & (extra <= PUT_IN)
+        found.append((window[whole], mark[whole], np.float32(DECAY) ** extra[whole].astype(np.float32)))
+    window, mark, value = map(np.concatenate, zip(*found, strict=True))
+    return window, mark, value
+
+
 def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
     """For each text and landmark, the kernel value of the text's closest window.
 
-    Values below ``NEAREST`` count as 0. That lets most windows be passed over by an upper bound
-    that needs no landmark of its own.
+    Values below ``NEAREST`` count as 0, unless the landmark is there with letters put in. That lets
+    most windows be passed over by an upper bound that needs no landmark of its own.
     """
     result = np.zeros((chunk.rows.num_rows, len(landmarks)), dtype=np.float32)
-    codes, text = _windows(chunk)
-    if not len(codes) or not len(landmarks):
+    spans, text = _windows(chunk, _SPAN)
+    if not len(spans) or not len(landmarks):
         return result
+    window, mark, value = stretched(spans, landmarks)
+    np.maximum.at(result, (text[window], mark), value)
+    codes = (spans >> np.uint64(5 * PUT_IN)).astype(np.uint32)
     bounds = _upper_bounds(landmarks.tobytes())
     letters = [(codes >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
     most, least = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
