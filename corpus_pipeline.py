@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     ids = keyed.select("_key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_key").alias("place")).distinct()
     kept = groups.join(ids, F.col("doc_id") == F.col("_key")).groupBy("component_id").agg(F.min("place").alias("place"))
-    return keyed.join(kept.select("place._key"), "_key", "left_semi").select(*docs.columns)
+    kept = keyed.join(kept.select("place._key"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)  # a row may have come twice
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

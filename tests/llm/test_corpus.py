@@ -225,6 +225,12 @@ def test_documents_without_an_id_stay_but_come_last(spark, tmp_path):
     assert mixed == {5, None}
 
 
+def test_rows_that_share_an_id_are_kept_once_each(spark, tmp_path):
+    a, b, c = map(numbered_lines, "abc")
+    left, _ = stages_after_toxicity(spark, str(tmp_path), [(1, a), (1, a), (1, b), (2, c + "\n" + b), (3, "own\n" + a)])
+    assert left == {(1, a): 1, (1, b): 1, (2, c): 1, (3, "own"): 1}
+
+
 def test_stages_take_empty_tables(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(random_docs(1), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
