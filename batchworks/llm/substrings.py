@@ -1,10 +1,10 @@
-"""Repeated byte strings: suffix buckets refined by the buckets of later offsets.
+"""Repeated byte strings: suffix buckets refined by the q-grams at later offsets.
 
 Removed is each byte covered by a string of ``length`` bytes that also starts in a document with
 a smaller id. Equal strings are found as in suffix sorting by bucket-pointer refinement: suffixes
 first fall into buckets by their first bytes (q-grams), and a bucket is refined by sorting its
-members on the bucket identifiers of later offsets, using the numbering that the last refinement
-left, until the first ``length`` bytes are told apart. Only buckets that still hold suffixes of
+members on the q-grams at later offsets, one after the other, until the first ``length`` bytes are
+told apart. Only buckets that still hold suffixes of
 several documents are refined further.
 
 A corpus has too many suffixes to sort at once, so they are dealt out first. Each string of
@@ -152,7 +152,7 @@ def _stretches(buckets: int, length: int):
 def equal_strings(data: np.ndarray, begins: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes at ``begins``: the least ``doc`` among its equals.
 
-    Bucket-pointer refinement. The q-gram at a position, read as a number, is the identifier of
+    Bucket-pointer refinement in a simple form. The q-gram at a position, read as a number, is the identifier of
     its initial bucket; each pass sorts the unsettled suffixes on the pair of their own bucket and
     the initial bucket of a later offset, and numbers the refined buckets for the next pass. A
     suffix is settled once all members of its bucket stem from one document.
