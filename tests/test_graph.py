@@ -69,3 +69,10 @@ def test_pagerank_round_sorts_no_edges(spark):
     joined = plan[plan.index("ShuffledHashJoin") :]
     assert "ShuffledHashJoin [src" in plan and "Sort [src" not in joined
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("bw_")]
+
+
+def test_components_of_very_large_ids(spark):
+    far = 2**63 - 10
+    links = spark.createDataFrame([(far, far + 1), (far + 2, far + 3), (far + 3, far + 4)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {far: far, far + 1: far, far + 2: far + 2, far + 3: far + 2, far + 4: far + 2}
