@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from batchworks.llm import (
     captures,
     decontamination,
+    filter_audit,
+    infilling,
     language,
     lines,
     mixing,
+    personal_data,
     recipes,
     simhash,
     substrings,
@@ -93,3 +96,46 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with target source weights takes."""
     return mixing.document_shares(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where.
+
+    ``base_sha256`` is a digest of the spans that are told by their form; ``spans`` lists all as
+    kind:start:end.
+    """
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    by_form = F.filter("personal", lambda s: s["kind"].isin(personal_data.BY_FORM))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.BY_FORM],
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("personal")).alias("spans"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents, as digests of the example and of the text
+    restored from it."""
+    made = infilling.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

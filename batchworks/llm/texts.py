@@ -7,12 +7,14 @@ single text longer than the bound makes a piece of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # The white space that separates words: space and U+0009 to U+000D, as in bytes.split().
 SPACE = np.zeros(256, dtype=bool)
@@ -63,6 +65,20 @@ def text_chunks(
             first = last
 
 
+def add_columns(docs: DataFrame, schema: str, compute: Callable[[Chunk], list[pa.Array]]) -> DataFrame:
+    """Every row and column of ``docs`` plus the columns of ``schema``, which ``compute`` makes from a
+    chunk of rows. A column of ``docs`` with the name of a new one is replaced."""
+    added = StructType.fromDDL(schema)
+    docs = docs.drop(*added.names)
+    names = [*docs.columns, *added.names]
+
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            yield pa.RecordBatch.from_arrays([*chunk.rows.columns, *compute(chunk)], names=names)
+
+    return docs.mapInArrow(extended, StructType([*docs.schema.fields, *added.fields]))
+
+
 def word_bounds(data: np.ndarray, starts: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of the first word of each text.
 
