@@ -89,7 +89,7 @@ def _run(
     spark: SparkSession, data_dir: str, rounds: int, beta: float, label: str, save_every: int = SAVE_EVERY
 ) -> tuple[DataFrame, plan.RoundStore]:
     graph = plan.prepare_graph(_links(spark, data_dir))
-    store = plan.RoundStore(spark, new_folder(spark, label))
+    store = plan.RoundStore(spark, new_folder(spark, label), graph.buckets)
     return plan.run_rounds(graph, rounds, beta, store, save_every), store
 
 
@@ -136,8 +136,8 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten damped rounds saved round by round; a rerun on the same input continues from the
     last completed round. The state folder is keyed by a fingerprint of the input files."""
     key = input_fingerprint(spark, [table_path(data_dir, LINKS)], "pagerank", 1, ROUNDS, BETA)
-    store = plan.RoundStore(spark, f"{checkpoint_root(spark)}/batchworks/pagerank_resume-{key}")
     graph = plan.prepare_graph(_links(spark, data_dir))
+    store = plan.RoundStore(spark, f"{checkpoint_root(spark)}/batchworks/pagerank_resume-{key}", graph.buckets)
     ranks = plan.run_rounds(graph, ROUNDS, BETA, store)
     return publish(spark, "pagerank_resume", ranks, _rank_lines, order=[F.col("rank"), F.col("node")])
 
@@ -145,7 +145,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damped PageRank iterated until every rank is provably within 5e-7 (relative) of its fixed point."""
     graph = plan.prepare_graph(_links(spark, data_dir))
-    store = plan.RoundStore(spark, new_folder(spark, "pagerank_converged"))
+    store = plan.RoundStore(spark, new_folder(spark, "pagerank_converged"), graph.buckets)
     ranks, rounds = plan.run_to_fixed_point(graph, BETA, store)
     return ranks.withColumn("rounds", F.lit(rounds).cast("int"))
 

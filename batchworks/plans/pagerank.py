@@ -29,6 +29,10 @@ from batchworks.sources.storage import new_folder
 from batchworks.sources.versioned import VersionedTable, save_bucketed
 
 
+# A round's join holds one bucket of ranks in memory, at roughly 100 bytes a node.
+BUCKET_NODES = 1 << 21
+
+
 @dataclass
 class PageRankGraph:
     shares: DataFrame  # (src, dst, share), bucketed by src
@@ -38,15 +42,20 @@ class PageRankGraph:
     folder: str
 
 
-def bucket_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(page_links: DataFrame) -> int:
+    """As many buckets as keep each below about ``BUCKET_NODES`` nodes: the number of shuffle partitions,
+    or a multiple of it, so that a task writes whole buckets."""
+    partitions = int(page_links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = page_links.select(F.explode(F.concat(F.array("page_id"), F.coalesce("links", F.array()))).alias("page"))
+    nodes = pages.agg(F.approx_count_distinct("page")).first()[0]
+    return partitions * max(1, math.ceil(nodes / (partitions * BUCKET_NODES)))
 
 
 def prepare_graph(page_links: DataFrame, folder: str | None = None) -> PageRankGraph:
     """Merge the rows of each page_id, weight each distinct link by its repeats, save both tables."""
     spark = page_links.sparkSession
     folder = folder or new_folder(spark, "pagerank-graph")
-    buckets = bucket_count(spark)
+    buckets = bucket_count(page_links)
     links = edges(page_links)
     multiplicity = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
     listed = F.coalesce(F.size("links"), F.lit(0))
@@ -96,7 +105,7 @@ class RoundStore(VersionedTable):
     """Saved rank tables, one version per round, bucketed by node like the graph tables."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
-        super().__init__(spark, folder, bucket_column="node", buckets=buckets or bucket_count(spark))
+        super().__init__(spark, folder, bucket_column="node", buckets=buckets)
 
     def save(self, round_no: int, ranks: DataFrame) -> DataFrame:
         return self.write(round_no, ranks)
@@ -160,13 +169,13 @@ def run_to_fixed_point(
 ) -> tuple[DataFrame, int]:
     """Iterate until every rank is provably within ``rel_tol`` (relative) of the fixed point.
 
-    The map is a beta-contraction in the L1 norm, so the distance to the fixed point is at
-    most beta / (1 - beta) times the last round's L1 change, and no rank is below
-    (1 - beta) / n. The loop stops once that bound is under ``rel_tol`` of the smallest rank, and
-    at the latest after ``rounds_needed``: on very large graphs rounding alone can keep the
-    measured change above the bound.
+    A change of at most c * (1 - beta) / n on every node causes later changes that add up to at most
+    c times the node's final rank, because that rank is itself the sum of what (1 - beta) / n on
+    every node causes. So the loop stops once the greatest change of a round is below
+    ``rel_tol`` * (1 - beta) / n, and at the latest after ``rounds_needed``: on very large graphs
+    rounding alone can keep the measured change above the bound.
     Rounds run in blocks of ``block`` per Spark job; the last round of a block observes its
-    L1 change while it is written, so checking costs no extra job.
+    greatest change while it is written, so checking costs no extra job.
     """
     floor_rank = (1.0 - beta) / graph.n if graph.n else 0.0
     ranks = store.save(0, initial_ranks(graph))
@@ -179,11 +188,11 @@ def run_to_fixed_point(
             chained = step(graph, chained, beta)
         watch = Observation(f"pagerank-round-{done + size}")
         tracked = step(graph, chained, beta, track_change=True).observe(
-            watch, F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1")
+            watch, F.coalesce(F.max("change"), F.lit(0.0)).alias("most")
         )
         done += size
         ranks = store.save(done, tracked.select("node", "rank"))
-        if beta / (1.0 - beta) * watch.get["l1"] <= rel_tol * floor_rank:
+        if watch.get["most"] <= rel_tol * floor_rank:
             break
     return ranks, done
 

@@ -82,23 +82,34 @@ def read_visit_log_text(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).select(F.monotonically_increasing_id().alias("row_id"), "line")
 
 
-POST_TEXT_SCHEMA = (
-    "post_type int, post_id bigint, accepted_answer_id bigint, parent_id bigint, score int, tag string"
-)
+POST_FIELDS = {
+    "post_type": "int", "post_id": "bigint", "accepted_answer_id": "bigint", "parent_id": "bigint", "score": "int", "tag": "string",
+}
+
+
+def post_lines(posts: DataFrame) -> DataFrame:
+    """(line): each post as 'type,id,accepted,parent,score,tag'; nulls are empty."""
+    fields = F.array(*[F.col(c).cast("string") for c in POST_FIELDS])
+    return posts.select(F.array_join(fields, ",", "").alias("line"))
 
 
 def read_posts_text(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
-    """Comma-separated posts 'type,id,accepted,parent,score,tag' with no quoting; empty
-    fields are null. ``on_error`` 'fail' stops on a malformed line, 'drop' skips it."""
-    mode = "FAILFAST" if on_error == "fail" else "DROPMALFORMED"
-    posts = (
-        spark.read.schema(POST_TEXT_SCHEMA)
-        .option("quote", "")
-        .option("mode", mode)
-        .option("header", "false")
-        .csv(path)
-    )
-    return posts.select("post_id", "post_type", "accepted_answer_id", "parent_id", "score", "tag")
+    """Comma-separated posts 'type,id,accepted,parent,score,tag' with no quoting; empty fields are null
+    and a tag keeps whatever else it holds, a carriage return too.
+
+    A line without exactly six fields or with an unreadable number fails the load, or is left out with
+    ``on_error`` 'drop'.
+    """
+    fields = F.split(F.col("line"), ",", -1)
+    raw = {c: F.nullif(F.get(fields, i), F.lit("")) for i, c in enumerate(POST_FIELDS)}
+    good = F.size(fields) == len(POST_FIELDS)
+    for column, kind in POST_FIELDS.items():
+        good = good & (raw[column].isNull() | raw[column].try_cast(kind).isNotNull())
+    if on_error == "fail":
+        good = good | F.raise_error(F.concat(F.lit("bad post record: "), F.col("line"))).cast("boolean")
+    posts = read_lines(spark, path).where(good)
+    order = ["post_id", "post_type", "accepted_answer_id", "parent_id", "score", "tag"]
+    return posts.select(*[raw[c].try_cast(POST_FIELDS[c]).alias(c) for c in order])
 
 
 TRIP_FIELDS = (

@@ -1,13 +1,16 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from batchworks.jobs import reports
 from batchworks.plans import links as link_plan
 from batchworks.plans import posts as post_plan
 from batchworks.plans import trips as trip_plan
 from batchworks.plans import words as word_plan
 from batchworks.sources import textio
+from batchworks.sources.storage import REPORTS, current_report
 from tests.oracle import assert_same_rows, rows_of
 
 
@@ -51,6 +54,39 @@ def test_posts_text(spark):
     assert rows_of(post_plan.tag_stats_accepted(posts)) == [("Java", 2, 1.0, 1, 1.0), ("Go", 0, None, 1, 0.0)]
 
 
+def test_posts_text_keeps_odd_tags_and_drops_bad_records(spark):
+    good = ["1,1,11,,5,a\rb", '1,2,,,-1," q', "2,11,,1,3,", "5,15,,,,\t", ",,,,,"]
+    bad = ["1,3,,,0", "1,4,,,0,a,b", "1,x,,,0,a", "1,5,,,0.5,a", "", "1,6,,,99999999999,a"]
+    posts = textio.read_posts_text(spark, _write(good + bad), on_error="drop")
+    assert_same_rows(posts, [(1, 1, 11, None, 5, "a\rb"), (2, 1, None, None, -1, '" q'), (11, 2, None, 1, 3, None),
+                             (15, 5, None, None, None, "\t"), (None,) * 6])
+    assert sorted(r.line for r in textio.post_lines(posts).collect()) == sorted(good)
+    with pytest.raises(Exception, match="bad post record"):
+        textio.read_posts_text(spark, _write(bad[:1])).collect()
+
+
+def test_reports_from_text_files(spark, capsys):
+    links = _write(["1: 2 3 3", "2: 3", "3: 3 7", "4: 2", "5:"])
+    visit = ",".join(["A", "B", ""] + [""] * 16 + ["HOST", "X"])
+    visits = _write([visit, visit, "", "C,D,E"])
+    posts = _write(["1,1,11,,5,a\rb", "2,11,,1,3,", "no post"])
+    folder = tempfile.mkdtemp(prefix="reports-")
+    arguments = ["--links", links, "--visits", visits, "--posts", posts, "--reports", folder, "--rounds", "2"]
+    try:
+        reports.main([*arguments, "--top-pages", "1"])
+        reports.main([*arguments, "--top-pages", "2", "--top-pairs", "1", "--top-ranks", "3", "--damping", "0.5"])
+        assert "HOST X" in capsys.readouterr().out
+        found = {
+            name: [r.line for r in textio.read_lines(spark, current_report(spark, f"text_{name}")).collect()]
+            for name in ("links", "pairs", "ranks", "tags")
+        }
+    finally:
+        spark.conf.unset(REPORTS)
+    assert found["links"] == ["2\t2", "3\t4"] and found["pairs"] == ["A B ;HOST X\t2"]
+    assert len(found["ranks"]) == 3 and found["ranks"][-1] == "3"
+    assert found["tags"] == ["a\rb \t 1  1.0  |  0  NaN"]
+
+
 def test_trips_text(spark):
     folder = _write([
         ",,2017-01-06 08:10:00,,,,,,,,,,,1.0", ",,2017-01-13 08:50:00,,,,,,,,,,,3.0",
