@@ -53,3 +53,10 @@ def weekday_name(ts: Column) -> Column:
     """English full day name of the timestamp's calendar date."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, F.dayofweek(F.to_date(ts)))
+
+
+def local_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the stored wall-clock time, with no time zone involved."""
+    whole = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + _second_of_day(ts)
+    fraction = F.extract(F.lit("SECOND"), ts) - F.second(ts)
+    return whole * 1_000_000 + (fraction * 1_000_000).cast("bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from batchworks.jobs.common import publish, written_and_read
+from batchworks.plans import link_structure as structure
 from batchworks.plans import links as plan
 from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
@@ -101,9 +102,9 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most linked pages, written as page<TAB>count lines in ascending order."""
-    best = plan.top_linked_pages(_links(spark, data_dir), 5)
+def top_linked_pages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The n most linked pages, written as page<TAB>count lines in ascending order."""
+    best = plan.top_linked_pages(_links(spark, data_dir), n)
     return publish(
         spark, "top_linked_pages", best, lambda t: t.select(key_value_line(F.col("page"), F.col("in_links"))),
         order=[F.col("in_links"), F.col("page")],
@@ -139,9 +140,9 @@ def in_link_rank_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.in_link_rank_all(_links(spark, data_dir))
 
 
-def top_linked_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integer statistics of the five most linked pages' in-link counts."""
-    return plan.top_linked_page_stats(_links(spark, data_dir), 5)
+def top_linked_page_stats(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Integer statistics of the n most linked pages' in-link counts."""
+    return plan.top_linked_page_stats(_links(spark, data_dir), n)
 
 
 def in_link_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +177,41 @@ def link_count_report_round_trip(spark: SparkSession, data_dir: str) -> DataFram
         "link_count_report", counts, lines,
         lambda t: split_key_value(t).select(F.col("key").cast("bigint").alias("page"), F.col("value").cast("bigint").alias("in_links")),
     )
+
+
+RECIPROCAL_LINKS_SQL = """
+WITH e AS (SELECT page_id AS a, unnest(links) AS b FROM page_links),
+c AS (SELECT a, b, count(*) AS n FROM e WHERE a <> b GROUP BY a, b)
+SELECT x.a AS page_a, x.b AS page_b, x.n AS links_ab, y.n AS links_ba
+FROM c x JOIN c y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b
+"""
+
+LINK_TRIANGLES_SQL = f"""
+WITH e AS (SELECT page_id AS a, unnest(links) AS b FROM page_links),
+n AS (SELECT DISTINCT a, b FROM (SELECT a, b FROM e UNION ALL SELECT b, a FROM e) WHERE a <> b),
+k AS (SELECT a AS page, count(*) AS neighbours FROM n GROUP BY a),
+t AS (SELECT x.a AS page, count(*) // 2 AS triangles
+      FROM n x JOIN n y ON x.b = y.a JOIN n z ON z.a = y.b AND z.b = x.a GROUP BY x.a)
+SELECT page, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles
+FROM ({GRAPH_NODES_SQL}) LEFT JOIN k USING (page) LEFT JOIN t USING (page)
+"""
+
+
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of pages that link to each other, with the links each way."""
+    return structure.reciprocal_links(_links(spark, data_dir))
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of each page's neighbours are neighbours as well."""
+    return structure.link_triangles(_links(spark, data_dir))
+
+
+def link_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page sits in the densely linked core of the graph."""
+    return structure.link_core_numbers(_links(spark, data_dir))
+
+
+def mutual_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages that can reach each other by following links."""
+    return structure.mutual_link_groups(_links(spark, data_dir))

@@ -97,9 +97,9 @@ def _rank_lines(t: DataFrame) -> DataFrame:
     return t.select(key_value_line(F.col("node"), F.col("rank")))
 
 
-def pagerank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten damped rounds (beta 0.8) with dead-end rank lost; node<TAB>rank lines ascending."""
-    ranks, _ = _run(spark, data_dir, ROUNDS, BETA, "pagerank_fixed")
+def pagerank_fixed(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, beta: float = BETA) -> DataFrame:
+    """A set number of damped rounds with dead-end rank lost; node<TAB>rank lines ascending."""
+    ranks, _ = _run(spark, data_dir, rounds, beta, "pagerank_fixed")
     return publish(spark, "pagerank_fixed", ranks, _rank_lines, order=[F.col("rank"), F.col("node")])
 
 
@@ -109,10 +109,12 @@ def pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks
 
 
-def pagerank_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nodes with the greatest ten-round rank; the larger node wins a tie."""
-    ranks, _ = _run(spark, data_dir, ROUNDS, BETA, "pagerank_top_pages")
-    return top_n(ranks, 5, F.desc("rank"), F.desc("node"))
+def pagerank_top_pages(
+    spark: SparkSession, data_dir: str, n: int = 5, rounds: int = ROUNDS, beta: float = BETA
+) -> DataFrame:
+    """The n nodes with the greatest rank after a set number of rounds; the larger node wins a tie."""
+    ranks, _ = _run(spark, data_dir, rounds, beta, "pagerank_top_pages")
+    return top_n(ranks, n, F.desc("rank"), F.desc("node"))
 
 
 def pagerank_rank_mass(spark: SparkSession, data_dir: str) -> DataFrame:

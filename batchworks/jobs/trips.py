@@ -129,3 +129,25 @@ def trip_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_lines(spark.createDataFrame([(",".join(TRIP_FIELDS),)], "line string"), f"{folder}/header")
     write_lines(trip_lines(read_table(spark, data_dir, TRIPS)), f"{folder}/records")
     return read_trips_text(spark, f"{folder}/*", on_error="drop")
+
+
+CAB_IDLE_TIME_SQL = """
+WITH d AS (SELECT do_zone AS zone, dropoff_at AS off FROM taxi_trips WHERE dropoff_at IS NOT NULL),
+p AS (SELECT DISTINCT pu_zone AS zone, pickup_at AS up FROM taxi_trips),
+w AS (SELECT d.zone, d.off, CASE WHEN p.up - d.off <= INTERVAL 1440 MINUTE THEN epoch_us(p.up) - epoch_us(d.off) END AS wait
+      FROM d ASOF LEFT JOIN p ON d.zone = p.zone AND d.off <= p.up)
+SELECT zone, CAST(hour(off) AS INTEGER) AS hour, count(*) AS dropoffs, count(wait) AS followed, avg(wait) / 6e7 AS avg_wait
+FROM w GROUP BY 1, 2
+"""
+
+
+def cab_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long it takes after a drop-off until the next pick-up in the same zone."""
+    return plan.cab_idle_time(_trips(spark, data_dir))
+
+
+def tip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 0.9 quantile of the tips per weekday and hour, from saved daily summaries."""
+    folder = new_folder(spark, "tip-summaries")
+    plan.daily_tip_summaries(_trips(spark, data_dir)).write.parquet(folder)
+    return plan.tip_quantiles(spark.read.parquet(folder))

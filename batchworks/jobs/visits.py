@@ -138,15 +138,15 @@ def visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_checked(spark, "visit_log_parse", checked, plan.VISIT_COLUMNS)
 
 
-def sample_complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 1% Bernoulli sample of lines with arrival and appointment filled in; lines written as text."""
-    sample = plan.sample_complete(_log(spark, data_dir))
+def sample_complete_visits(spark: SparkSession, data_dir: str, percent: float = 1.0) -> DataFrame:
+    """A Bernoulli sample of lines with arrival and appointment filled in; lines written as text."""
+    sample = plan.sample_complete(_log(spark, data_dir), percent / 100)
     return publish(spark, "sample_complete_visits", sample, lambda t: t.select("line"))
 
 
-def top_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent visitor;host pairs, written as pair<TAB>count in ascending order."""
-    best = plan.top_pairs(_log(spark, data_dir), 10)
+def top_visit_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n most frequent visitor;host pairs, written as pair<TAB>count in ascending order."""
+    best = plan.top_pairs(_log(spark, data_dir), n)
     return publish(
         spark, "top_visit_pairs", best, lambda t: t.select(key_value_line(F.col("pair"), F.col("count"))),
         order=[F.col("count"), F.col("pair")],
@@ -250,3 +250,30 @@ def visitor_host_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of visitors in the building at once on each day, and when."""
     return plan.daily_peak_occupancy(_log(spark, data_dir))
+
+
+VISIT_SESSIONS_SQL = f"""
+WITH a AS (SELECT visitor, appointment FROM ({VISITS_SQL}) WHERE appointment IS NOT NULL),
+b AS (SELECT *, CASE WHEN appointment - lag(appointment) OVER w <= INTERVAL 1440 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM a WINDOW w AS (PARTITION BY visitor ORDER BY appointment)),
+c AS (SELECT *, sum(opens) OVER (PARTITION BY visitor ORDER BY appointment ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT visitor, min(appointment) AS session_start, max(appointment) AS session_end, count(*) AS visits
+FROM c GROUP BY visitor, session
+"""
+
+HOST_DAY_LOAD_SQL = f"""
+WITH h AS (SELECT host, CAST(appointment AS DATE) AS day, CAST(hour(appointment) AS INTEGER) AS hour, count(*) AS n
+           FROM ({VISITS_SQL}) WHERE appointment IS NOT NULL GROUP BY ALL)
+SELECT host, day, CAST(sum(n) AS BIGINT) AS visits, arg_max(hour, n * 24 - hour) AS busiest_hour, max(n) AS busiest_visits
+FROM h GROUP BY host, day
+"""
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's appointments in series that follow one another within a day."""
+    return plan.visit_sessions(_log(spark, data_dir))
+
+
+def host_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per host and day, with the busiest hour."""
+    return plan.host_day_load(_log(spark, data_dir))

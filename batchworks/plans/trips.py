@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from batchworks.functions.formats import fixed_half_up, float32_text
-from batchworks.functions.times import weekday_name
+from batchworks.functions.times import local_micros, weekday_name
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
@@ -112,3 +112,71 @@ def zone_hour_balance(trips: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("zone").orderBy("hour_start")
     return hours.withColumn("surplus", F.sum(F.col("dropoffs") - F.col("pickups")).over(so_far))
+
+
+_DAY = 86_400_000_000  # microseconds
+_LONGEST_WAIT = _DAY
+
+
+def cab_idle_time(trips: DataFrame) -> DataFrame:
+    """(zone, hour, dropoffs, followed, avg_wait): from each drop-off to the next pick-up in its zone.
+
+    ``followed`` counts drop-offs with a pick-up at most a day later; ``avg_wait`` is their mean wait in
+    minutes. Trips are first counted by zone and moment. Then a day of a zone is a window of its own: the next
+    pick-up within a day is on the same day or is the next day's first. So a busy zone is spread over
+    as many tasks as there are days.
+    """
+    arrived, left = local_micros(F.col("dropoff_at")), local_micros(F.col("pickup_at"))
+    moves = trips.where("dropoff_at is not null").select(
+        F.col("do_zone").alias("zone"), arrived.alias("at"), F.lit(1).alias("dropoff"), F.lit(False).alias("pickup")
+    ).union(
+        trips.where("pickup_at is not null").select("pu_zone", left, F.lit(0), F.lit(True))
+    )
+    day = F.floor(F.col("at") / _DAY)
+    moments = moves.groupBy("zone", "at", day.alias("day")).agg(
+        F.sum("dropoff").alias("dropoffs"), F.bool_or("pickup").alias("pickup")
+    )
+    later = Window.partitionBy("zone", "day").orderBy(F.desc("at"))
+    moments = moments.withColumn("next", F.min(F.when(F.col("pickup"), F.col("at"))).over(later)).where("dropoffs > 0")
+    first = trips.where("pickup_at is not null").groupBy(
+        F.col("pu_zone").alias("zone"), (F.floor(left / _DAY) - 1).alias("day")
+    ).agg(F.min(left).alias("next_day"))
+    wait = F.coalesce("next", "next_day") - F.col("at")
+    followed = F.when(wait <= _LONGEST_WAIT, F.col("dropoffs"))
+    hour = F.floor(F.pmod(F.col("at"), F.lit(_DAY)) / (_DAY // 24)).cast("int")
+    return (
+        moments.join(first, ["zone", "day"], "left")
+        .groupBy("zone", hour.alias("hour"))
+        .agg(
+            F.sum("dropoffs").alias("dropoffs"),
+            F.coalesce(F.sum(followed), F.lit(0)).alias("followed"),
+            (F.sum(followed * (wait / 60_000_000)) / F.sum(followed)).alias("avg_wait"),
+        )
+    )
+
+
+SKETCH_SIZE = 1024  # keeps the rank of a quantile within about 0.3%
+
+
+def daily_tip_summaries(trips: DataFrame) -> DataFrame:
+    """(day, hour, trips, tips): a quantile sketch of the tips of each drop-off date and hour.
+
+    A summary has a bounded size however many trips it stands for. Later trips of a day need no more
+    than a further row.
+    """
+    known = trips.where("dropoff_at is not null and tip is not null and not isnan(tip)")
+    return known.groupBy(F.to_date("dropoff_at").alias("day"), F.hour("dropoff_at").alias("hour")).agg(
+        F.count("*").alias("trips"), F.kll_sketch_agg_double("tip", F.lit(SKETCH_SIZE)).alias("tips")
+    )
+
+
+def tip_quantiles(summaries: DataFrame) -> DataFrame:
+    """(weekday, hour, trips, median_tip, p90_tip) from daily summaries; the quantiles are estimates."""
+    merged = summaries.groupBy(weekday_name(F.col("day")).alias("weekday"), "hour").agg(
+        F.sum("trips").alias("trips"), F.kll_merge_agg_double("tips", F.lit(SKETCH_SIZE)).alias("tips")
+    )
+
+    def quantile(q: float) -> Column:
+        return F.kll_sketch_get_quantile_double("tips", F.lit(q))
+
+    return merged.select("weekday", "hour", "trips", quantile(0.5).alias("median_tip"), quantile(0.9).alias("p90_tip"))

@@ -329,3 +329,43 @@ def daily_peak_occupancy(log: DataFrame) -> DataFrame:
         F.floor(-F.col("most.before") / 60).cast("int"), (-F.col("most.before") % 60).cast("int"), F.lit(0),
     )
     return most.select("day", F.col("most.present").alias("peak"), at.alias("peak_at"))
+
+
+def _appointments(log: DataFrame, key: Column, name: str) -> DataFrame:
+    """(name, appointment) of every readable appointment. Inlined as a row of their own, the times are
+    parsed once and not again for the filter."""
+    f = fields()
+    row = F.struct(key.alias(name), parse_mdy_hm(field_at(f, 11)).alias("appointment"))
+    return log.select(F.inline(F.array(row))).where("appointment is not null")
+
+
+def _joined_fields(*places: int) -> Column:
+    f = fields()
+    return F.concat_ws(" ", *[field_at(f, i) for i in places])
+
+
+def visit_sessions(log: DataFrame, gap_minutes: int = DAY_MINUTES) -> DataFrame:
+    """(visitor, session_start, session_end, visits): appointments at most ``gap_minutes`` apart, in series.
+
+    Appointments are counted by minute first, so even a visitor with a large share of the log sends few rows
+    to the task that puts the sessions together.
+    """
+    minutes = _appointments(log, _joined_fields(0, 1, 2), "visitor").groupBy("visitor", "appointment").agg(
+        F.count("*").alias("visits")
+    )
+    # Times are whole minutes, so half a minute more takes in the gap's bound and nothing else.
+    session = F.session_window("appointment", f"{60 * gap_minutes + 30} seconds")
+    return minutes.groupBy("visitor", session).agg(
+        F.min("appointment").alias("session_start"), F.max("appointment").alias("session_end"), F.sum("visits").alias("visits")
+    ).select("visitor", "session_start", "session_end", "visits")
+
+
+def host_day_load(log: DataFrame) -> DataFrame:
+    """(host, day, visits, busiest_hour, busiest_visits); of hours with equally many visits, the earliest."""
+    hours = _appointments(log, _joined_fields(19, 20), "host").groupBy(
+        "host", F.to_date("appointment").alias("day"), F.hour("appointment").alias("hour")
+    ).agg(F.count("*").alias("visits"))
+    most = F.max(F.struct("visits", (-F.col("hour")).alias("before"))).alias("most")
+    return hours.groupBy("host", "day").agg(F.sum("visits").alias("visits"), most).select(
+        "host", "day", "visits", (-F.col("most.before")).alias("busiest_hour"), F.col("most.visits").alias("busiest_visits")
+    )

@@ -1,9 +1,11 @@
+import pytest
+
 from batchworks.__main__ import available_jobs, main
 
 
 def test_every_job_is_listed(capsys):
     jobs = available_jobs()
-    assert len(jobs) == 79
+    assert len(jobs) == 89
     assert {"pagerank_fixed", "streaming_tag_stats", "best_tip_day_per_hour", "visit_log_parse"} <= set(jobs)
     main(["--list"])
     assert "title_word_count" in capsys.readouterr().out
@@ -12,3 +14,11 @@ def test_every_job_is_listed(capsys):
 def test_runs_a_job(spark, sf_small, capsys):
     main(["best_tip_day_per_hour", sf_small, "--show", "3"])
     assert "weekday" in capsys.readouterr().out
+
+
+def test_parameters_are_passed_on(spark, sf_small, capsys):
+    main(["top_linked_pages", sf_small, "--set", "n=2"])
+    assert len([line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]) == 3
+    for wrong in ("rows=2", "n=two"):
+        with pytest.raises(SystemExit):
+            main(["top_linked_pages", sf_small, "--set", wrong])

@@ -75,6 +75,17 @@ def test_merge_equals_whole_summary(log, spark):
         assert_same_rows(jobs.merge_log_batches(spark, new_folder(spark, "merged"), batches), whole)
 
 
+def test_sessions_end_after_a_day_without_appointments(spark):
+    def line(visitor, time):
+        return ",".join([visitor, "", ""] + [""] * 8 + [time])
+
+    times = ["1/1/2010 9:00", "1/2/2010 9:00", "1/2/2010 9:00", "1/3/2010 9:01", "1/4/2010 9:01", "no time"]
+    rows = [(i, line("A", time)) for i, time in enumerate(times)] + [(9, line("a", times[0])), (10, "")]
+    found = plan.visit_sessions(spark.createDataFrame(rows, "row_id long, line string")).collect()
+    assert sorted((r.visitor, r.session_start.day, r.session_end.day, r.visits) for r in found) == [
+        ("A  ", 1, 2, 3), ("A  ", 3, 4, 2), ("a  ", 1, 1, 1)]
+
+
 def test_sample_bound(spark, sf_mid):
     eligible = duck(
         "SELECT count(*) FROM visit_log WHERE coalesce(string_split(line, ',')[7], '') <> ''"
@@ -118,6 +129,8 @@ def test_distinct_visitors_estimate(spark, sf_mid):
         (jobs.unparseable_visit_dates, jobs.UNPARSEABLE_VISIT_DATES_SQL),
         (jobs.visitees_per_visitor, jobs.VISITEES_PER_VISITOR_SQL),
         (jobs.daily_visit_counts, jobs.DAILY_VISIT_COUNTS_SQL),
+        (jobs.visit_sessions, jobs.VISIT_SESSIONS_SQL),
+        (jobs.host_day_load, jobs.HOST_DAY_LOAD_SQL),
     ],
 )
 def test_jobs_match_sql(spark, table_dir, job, sql):
