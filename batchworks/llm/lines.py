@@ -2,7 +2,8 @@
 
 Every three consecutive lines of a document form a window; blank lines are passed over. Windows
 are compared over all documents, the first occurrence (smallest document id, then smallest line)
-stays, and every line covered by a later occurrence goes. Documents without an id come last.
+stays, and every line covered by a later occurrence goes. A later occurrence that overlaps the first one, as
+in a row of closing braces, takes only the lines after it. Documents without an id come last.
 """
 
 from __future__ import annotations
@@ -50,16 +51,18 @@ def line_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
 
 
 def later_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """The windows that repeat an earlier one, collected per ``document`` in ``spans``."""
+    """The lines of windows that repeat an earlier one, collected per ``document`` in ``spans``."""
     windows = line_windows(docs, size)
-    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "first", "document")
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "first", "document", "last")
     origins = (
         windows.groupBy("h1", "h2")
         .agg(F.min(place).alias("origin"), F.count("*").alias("n"))
         .where("n > 1")
     )
     later = windows.join(origins, ["h1", "h2"]).where(place != F.col("origin"))
-    return later.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    own = F.col("origin.document") == F.col("document")
+    first = F.when(own, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
+    return later.groupBy("document").agg(F.collect_set(F.struct(first.alias("first"), "last")).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Removed is each byte covered by a string of ``length`` bytes that also starts in a document with
 a smaller id. Equal strings are found as in suffix sorting by bucket-pointer refinement: suffixes
-first fall into buckets by their first bytes (q-grams), and a bucket is refined by sorting its
-members on the q-grams at later offsets, one after the other, until the first ``length`` bytes are
-told apart. Only buckets that still hold suffixes of
-several documents are refined further.
+first fall into buckets by their first bytes (q-grams), and a bucket is refined by sorting its members on
+the bucket numbers of the suffixes that begin where the told-apart bytes end. The refined numbers are used
+in the same way by the next pass, until the first ``length`` bytes are told apart.
 
 A corpus has too many suffixes to sort at once, so they are dealt out first. Each string of
 ``length`` bytes has an anchor, the position of the least hash among the short byte groups inside
@@ -41,12 +40,15 @@ from batchworks.llm.texts import (
     text_chunks,
     unpacked,
 )
-from batchworks.llm.windows import RUN, runs_where
+from batchworks.llm.windows import runs_where
 
 STRING_BYTES = 50
 GROUP_BYTES = 16
 QGRAM = 8
 
+# A run of neighbouring strings of one document.
+RUN = np.dtype([("doc", np.int64), ("begin", np.int32), ("count", np.int32)])
+
 
 def _anchored(chunk: Chunk, rolling: RollingHash, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor: text row, first byte, number of strings, anchor hash."""
@@ -152,33 +154,23 @@ def _stretches(buckets: int, length: int):
 def equal_strings(data: np.ndarray, begins: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes at ``begins``: the least ``doc`` among its equals.
 
-    Bucket-pointer refinement in a simple form. The q-gram at a position, read as a number, is the identifier of
-    its initial bucket; each pass sorts the unsettled suffixes on the pair of their own bucket and
-    the initial bucket of a later offset, and numbers the refined buckets for the next pass. A
-    suffix is settled once all members of its bucket stem from one document.
+    Bucket-pointer refinement. Every suffix begins in the bucket of its first q-gram. If buckets tell suffixes
+    apart by their first k bytes, sorting a bucket on the bucket numbers of the suffixes k bytes later tells
+    them apart by 2k, and the numbers given then serve as pointers in the next pass.
     """
     q = min(QGRAM, length)
     grams = np.zeros(len(data) - q + 1, dtype=np.uint64)
     for k in range(q):
         grams = (grams << np.uint64(8)) | data[k : len(data) - q + 1 + k]
-    least = doc.copy()
-    open_, bucket = np.arange(len(begins)), np.zeros(len(begins), dtype=np.int64)
-    offsets = [*range(0, length - q, q), length - q]
-    for offset in offsets:
-        if not len(open_):
-            break
-        pointer = grams[begins[open_] + offset]
-        order = np.lexsort((pointer, bucket))
-        pointer, sorted_bucket = pointer[order], bucket[order]
-        new = np.concatenate(([True], (pointer[1:] != pointer[:-1]) | (sorted_bucket[1:] != sorted_bucket[:-1])))
-        first, sizes = runs_where(new)
-        members = open_[order]
-        low, high = np.minimum.reduceat(doc[members], first), np.maximum.reduceat(doc[members], first)
-        mixed = np.repeat(low < high, sizes)
-        if offset == offsets[-1]:
-            least[members] = np.repeat(low, sizes)
-        open_, bucket = members[mixed], np.repeat(np.arange(len(first)), sizes)[mixed]
-    return least
+    bucket, told = np.unique(grams, return_inverse=True)[1].astype(np.int64), q
+    while told < length:
+        later = min(told, length - told)
+        pairs = bucket[:-later] * (int(bucket.max()) + 1) + bucket[later:]
+        bucket, told = np.unique(pairs, return_inverse=True)[1].astype(np.int64), told + later
+    bucket = bucket[begins]
+    least = np.full(int(bucket.max(initial=0)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, bucket, doc)
+    return least[bucket]
 
 
 def _repeated(length: int):

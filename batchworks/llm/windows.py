@@ -1,7 +1,7 @@
 """Repeated passages of words: Rabin-Karp hashes of every fixed-length word window.
 
-Every window of ``length`` consecutive words is hashed to 64 bits and all windows are counted
-in Spark. Removed is each word covered by a window that also starts in a document with a
+Every window of ``length`` consecutive words is hashed and all windows are counted in Spark; two are
+equal if both their hash and that of the rarest word group inside them are, 128 bits in all. Removed is each word covered by a window that also starts in a document with a
 smaller id; overlapping repeats merge into maximal removal intervals.
 
 How the work is dealt out: neighbouring windows mostly share the least hash of the short word
@@ -15,6 +15,7 @@ all documents reaches its bucket once per piece of input, not once per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
@@ -36,8 +37,11 @@ from batchworks.llm.texts import (
 WINDOW_WORDS = 50
 GROUP_WORDS = 8
 
-# A run of neighbouring windows of one document.
-RUN = np.dtype([("doc", np.int64), ("begin", np.int32), ("count", np.int32)])
+LONG_WORD = 256  # bytes; polynomial hashes of longer ones can be made to agree
+
+# A run of neighbouring windows of one document with the same minimizer; ``copy`` tells documents apart
+# that share an id.
+RUN = np.dtype([("doc", np.int64), ("copy", np.int64), ("key", np.uint64), ("begin", np.int32), ("count", np.int32)])
 
 
 def runs_where(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,13 +50,32 @@ def runs_where(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(breaks)))
 
 
+def _word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, rolling: RollingHash) -> np.ndarray:
+    words = rolling.ranges(BYTE_VALUES[data], begins, ends)
+    for i in np.flatnonzero(ends - begins > LONG_WORD):
+        words[i] = int.from_bytes(blake2b(data[begins[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return words
+
+
+def _equal_windows(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal windows stand together, as they came, and where a new kind begins."""
+    order = np.argsort(hashes, kind="stable")
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = hashes[order][1:] != hashes[order][:-1]
+    other = keys[order][1:] != keys[order][:-1]
+    if (other & ~new[1:]).any():  # different windows with one hash
+        order = np.lexsort((keys, hashes))
+        new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (keys[order][1:] != keys[order][:-1])
+    return order, new
+
+
 def _window_runs(buckets: int, length: int):
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_bytes, of_words = RollingHash(), RollingHash(0xC2B2AE3D27D4EB4F)
         for chunk in text_chunks(batches, order_by="doc_id"):
-            ids = chunk.rows.column("doc_id").to_numpy()
+            ids, copies = (chunk.rows.column(c).to_numpy() for c in ("doc_id", "copy"))
             begins, ends, first = word_bounds(chunk.data, chunk.starts)
-            words = of_bytes.ranges(BYTE_VALUES[chunk.data], begins, ends)
+            words = _word_hashes(chunk.data, begins, ends, of_bytes)
             hashes = of_words.windows(words, length)
             if not len(hashes):
                 continue
@@ -65,8 +88,7 @@ def _window_runs(buckets: int, length: int):
                 continue
             hashes, keys, row = hashes[place], keys[place], row[place]
             # Texts are in order of their ids, so the first of equal windows has the smallest.
-            order = np.argsort(hashes, kind="stable")
-            new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+            order, new = _equal_windows(hashes, keys)
             owner = row[order][np.flatnonzero(new)][np.cumsum(new) - 1]
             repeat = np.empty(len(hashes), dtype=bool)
             repeat[order] = ids[row[order]] > ids[owner]
@@ -76,7 +98,8 @@ def _window_runs(buckets: int, length: int):
             )
             start, count = runs_where(breaks)
             runs = np.empty(len(start), dtype=RUN)
-            runs["doc"], runs["begin"], runs["count"] = ids[row[start]], place[start] - first[row[start]], count
+            runs["doc"], runs["copy"], runs["key"] = ids[row[start]], copies[row[start]], keys[start]
+            runs["begin"], runs["count"] = place[start] - first[row[start]], count
             known = repeat[start]
             # Settled repeats need no hashes; they only pass through the bucket.
             target = (keys[start] % np.uint64(buckets)).astype(np.int64) * 2 + known
@@ -102,23 +125,24 @@ def _repeated(table: pa.Table) -> pa.Table:
     known = unpacked(table.filter(pa.array(settled)).column("runs"), RUN)
     rest = table.filter(pa.array(~settled))
     hashes, runs = unpacked(rest.column("hashes"), np.uint64), unpacked(rest.column("runs"), RUN)
-    doc = np.repeat(runs["doc"], runs["count"])
+    doc, copy, keys = (np.repeat(runs[name], runs["count"]) for name in ("doc", "copy", "key"))
     place = spread(runs["begin"], runs["count"])
     if len(hashes):
-        order = np.argsort(hashes)
-        begins, sizes = runs_where(np.concatenate(([True], hashes[order][1:] != hashes[order][:-1])))
+        order, new = _equal_windows(hashes, keys)
+        begins, sizes = runs_where(new)
         least = np.empty(len(hashes), dtype=np.int64)
         least[order] = np.repeat(np.minimum.reduceat(doc[order], begins), sizes)
         found = np.flatnonzero(doc > least)
     else:
         found = np.zeros(0, dtype=np.int64)
-    doc, place = doc[found], place[found]
-    begins, sizes = runs_where(
-        np.concatenate(([True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1))) if len(doc) else np.zeros(0, bool)
-    )
+    doc, copy, place = doc[found], copy[found], place[found]
+    breaks = np.ones(len(doc), dtype=bool)
+    breaks[1:] = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (place[1:] != place[:-1] + 1)
+    begins, sizes = runs_where(breaks)
     return pa.table(
         {
             "doc_id": np.concatenate((doc[begins], known["doc"])),
+            "copy": np.concatenate((copy[begins], known["copy"])),
             "begin": np.concatenate((place[begins], known["begin"])),
             "count": np.concatenate((sizes, known["count"])),
         }
@@ -128,15 +152,15 @@ def _repeated(table: pa.Table) -> pa.Table:
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Runs of word windows that also start in a document with a smaller ``doc_id``.
 
-    One row per run: ``doc_id``, ``begin`` (number of its first word, from 0) and ``count``
-    (windows in the run). ``docs`` has ``doc_id`` and ``text``; null texts have no words, and
+    One row per run: ``doc_id``, ``copy`` (a hash of the text), ``begin`` (number of its first word, from 0)
+    and ``count`` (windows in the run). ``docs`` has ``doc_id`` and ``text``; null texts have no words, and
     texts shorter than a window yield nothing. Rows with a null ``doc_id`` are left out.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+    sent = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInArrow(
         _window_runs(buckets, length), "bucket int, hashes binary, runs binary"
     )
-    return sent.groupBy("bucket").applyInArrow(_repeated, "doc_id long, begin long, count long")
+    return sent.groupBy("bucket").applyInArrow(_repeated, "doc_id long, copy long, begin long, count long")
 
 
 def _without_repeats(length: int):
@@ -149,9 +173,9 @@ def _without_repeats(length: int):
                 total.append(len(words))
                 if spans.is_valid:
                     edges = np.zeros(len(words) + 1, dtype=np.int64)
-                    for span in spans.as_py():  # rows that share an id may be shorter than their spans
-                        edges[min(span["begin"], len(words))] += 1
-                        edges[min(span["begin"] + span["count"] + length - 1, len(words))] -= 1
+                    for span in spans.as_py():
+                        edges[span["begin"]] += 1
+                        edges[span["begin"] + span["count"] + length - 1] -= 1
                     words = list(compress(words, np.cumsum(edges[:-1]) == 0))
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -174,14 +198,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     Returns per document ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` (kept
     words joined by one space). Windows are judged on the texts as given, not on what is left. Null and empty texts have no words and keep the empty
     text; other columns of ``docs`` are ignored; an empty table gives an empty result. Repeats
-    within a single document stay, as do those between rows that share a ``doc_id``; such rows lose
-    the spans found in either.
+    within a single document stay, as do those between rows that share a ``doc_id``; such rows are judged each
+    for itself.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    spans = repeated_windows(docs, length).groupBy("doc_id").agg(
+    spans = repeated_windows(docs, length).groupBy("doc_id", "copy").agg(
         F.collect_list(F.struct("begin", "count")).alias("spans")
     )
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    return docs.withColumn("copy", F.xxhash64("text")).join(spans, ["doc_id", "copy"], "left").mapInArrow(
         _without_repeats(length),
         "doc_id long, n_words long, n_removed long, kept_text string",
     )

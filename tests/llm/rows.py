@@ -29,3 +29,10 @@ def doc_table(spark: SparkSession, rows: list[tuple[int, str | None]]) -> DataFr
 def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     """The same rows with extra columns named like those an operator works with."""
     return docs.selectExpr("*", *[f"'own' as {name}" for name in names])
+
+
+def alike_texts() -> tuple[str, str]:
+    """Two texts of 4,096 letters a and b that polynomial hashes modulo a power of two take for equal:
+    the Thue-Morse sequence and its opposite."""
+    ones = [i.bit_count() % 2 for i in range(4096)]
+    return "".join("ab"[i] for i in ones), "".join("ba"[i] for i in ones)

@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from batchworks.llm import recipes
 from batchworks.operators.components import connected_components
-from batchworks.llm.recipes import clashing_chunks, group_equal_texts
+from batchworks.llm.recipes import chunk_id, clashing_chunks, group_equal_texts
 from batchworks.llm.simhash import _Forest, _masks, fingerprint, link_near, near_duplicates, near_links
-from tests.llm.rows import doc_table, random_docs, with_clashing_columns
+from tests.llm.rows import alike_texts, doc_table, random_docs, with_clashing_columns
 
 
 def components_by_hand(nodes, links):
@@ -127,10 +126,19 @@ def test_equal_documents_match_brute_force(spark):
     assert group_equal_texts(table.where("false")).count() == 0
 
 
-def test_chunks_with_one_identifier_are_compared(spark, monkeypatch):
-    docs = doc_table(spark, [(1, "first text"), (2, "second text"), (3, "first text")])
-    assert clashing_chunks(docs).isEmpty()
-    clash = spark.createDataFrame([(b"id", 2)], "chunk_id binary, count long")
-    monkeypatch.setattr(recipes, "clashing_chunks", lambda *_: clash)
-    with pytest.raises(ValueError, match="share an identifier"):
-        group_equal_texts(docs)
+def test_texts_made_to_hash_alike_are_no_copies(spark):
+    first, second = alike_texts()
+    found = group_equal_texts(doc_table(spark, [(1, first), (2, second), (3, first)])).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {1: 1, 2: 2, 3: 1}
+
+
+def test_chunks_that_share_an_identifier_are_named_anew(spark):
+    texts, named = [], {}
+    while len(texts) < 2:  # two texts with the same one-byte identifier
+        text = f"text {len(named)}"
+        texts = sorted({text, named.setdefault(chunk_id(text.encode(), 0, 1), text)})
+        named[text.encode()] = text
+    docs = doc_table(spark, [(1, texts[0]), (2, texts[1]), (3, texts[0])])
+    assert not clashing_chunks(docs, id_bytes=1).isEmpty() and clashing_chunks(docs).isEmpty()
+    found = group_equal_texts(docs, id_bytes=1).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {1: 1, 2: 2, 3: 1}

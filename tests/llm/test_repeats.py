@@ -8,7 +8,7 @@ import pytest
 from batchworks.llm.lines import remove_repeated_lines
 from batchworks.llm.substrings import equal_strings, remove_repeated_strings
 from batchworks.llm.windows import remove_repeated_passages
-from tests.llm.rows import doc_table, random_docs, with_clashing_columns
+from tests.llm.rows import alike_texts, doc_table, random_docs, with_clashing_columns
 
 
 def covered(docs, units, length):
@@ -83,13 +83,18 @@ def test_empty_table_gives_empty_result(spark, operator):
 
 
 def lines_by_hand(docs, size=3):
-    windows, spans = {}, {}
+    windows, spans = {}, {}  # of each window: document, first and last line of its first place
     for doc, text in sorted((d, t) for d, t in docs if t is not None):
         filled = [(i, line.strip()) for i, line in enumerate(text.split("\n")) if line.strip()]
         for k in range(len(filled) - size + 1):
             part = filled[k : k + size]
-            if windows.setdefault(tuple(line for _, line in part), (doc, part[0][0])) != (doc, part[0][0]):
-                spans.setdefault(doc, set()).update(range(part[0][0], part[-1][0] + 1))
+            first, last = part[0][0], part[-1][0]
+            origin = windows.setdefault(tuple(line for _, line in part), (doc, first, last))
+            if origin != (doc, first, last):
+                # What belongs to the first place as well stays.
+                spans.setdefault(doc, set()).update(
+                    i for i in range(first, last + 1) if origin[0] != doc or i > origin[2]
+                )
     return {
         doc: text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in spans.get(doc, ()))
         for doc, text in docs
@@ -110,10 +115,10 @@ def test_lines_match_brute_force(spark):
 
 
 def test_first_lines_stay_and_later_ones_go(spark):
-    docs = [(1, "a\nb\nc\nd"), (2, "new\na\nb\nc\nend"), (3, "a\nb"), (4, "p\nq\nr\np\nq\nr")]
+    docs = [(1, "a\nb\nc\nd"), (2, "new\na\nb\nc\nend"), (3, "a\nb"), (4, "p\nq\nr\np\nq\nr"), (5, "f {\n}\n}\n}\n}\nend"), (6, "}\n}\n}\n}\n}")]
     rows = {r.doc_id: r for r in remove_repeated_lines(doc_table(spark, docs)).collect()}
-    assert [rows[i].text for i in (1, 2, 3, 4)] == ["a\nb\nc\nd", "new\nend", "a\nb", "p\nq\nr"]
-    assert [rows[i].n_removed for i in (1, 2, 3, 4)] == [0, 3, 0, 3]
+    assert [rows[i].text for i in range(1, 7)] == ["a\nb\nc\nd", "new\nend", "a\nb", "p\nq\nr", "f {\n}\n}\n}\nend", ""]
+    assert [rows[i].n_removed for i in range(1, 7)] == [0, 3, 0, 3, 1, 5]
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, remove_repeated_lines])
@@ -129,3 +134,17 @@ def test_a_row_that_occurs_twice_keeps_its_text(spark, operator, kept):
     docs = doc_table(spark, [(1, text), (1, text), (2, text), (3, "other")]).coalesce(1)
     found = sorted((r.doc_id, r[kept] if kept == "kept_text" else r[kept].decode()) for r in operator(docs).collect())
     assert found == [(1, text), (1, text), (2, ""), (3, "other")]
+
+
+def test_passages_of_rows_that_share_an_id_are_cut_each_for_itself(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    docs = doc_table(spark, [(1, a), (2, a + " end"), (2, b), (3, c)])
+    found = sorted((r.doc_id, r.kept_text) for r in remove_repeated_passages(docs).collect())
+    assert found == [(1, a), (2, b), (2, "end"), (3, c)]
+
+
+def test_words_made_to_hash_alike_are_told_apart(spark):
+    first, second = alike_texts()
+    passage = " ".join(f"w{i}" for i in range(49))
+    docs = doc_table(spark, [(1, f"{first} {passage}"), (2, f"{second} {passage}")])
+    assert remove_repeated_passages(docs).agg({"n_removed": "sum"}).first()[0] == 0
