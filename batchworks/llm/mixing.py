@@ -4,7 +4,8 @@ The documents of a source, in shuffled order, form one long stream of words, rep
 its target needs and cut into blocks of equal length. A schedule decides which source comes next:
 slot n maps to the point frac(n * golden ratio), and the point, through the cumulative targets, to
 a source. Such points are spread evenly at every length, so any stretch of the mix holds the
-sources close to their weights. The k-th slot of a source takes its k-th block.
+sources close to their weights. The k-th slot of a source takes its k-th block, and a block without a slot is
+not in the mix: the schedule goes on, over the sources with blocks left, until every one has a slot.
 
 Everything is DataFrame expressions. Running totals over a large source are taken in two steps,
 within hashed groups of its documents and over the totals of the groups, so no source has to fit
@@ -114,13 +115,41 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     )
 
 
+def scheduled_blocks(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``slot``, ``number`` and ``block`` for the blocks of every source, as many as its ``quota`` of words fills.
+
+    Slots that fall to a source without blocks left stay empty. Each pass leaves a few blocks per source at most
+    to the next, so there are few passes; only totals reach the driver.
+    """
+    spark = sources.sparkSession
+    folder, slots, passes = new_folder(spark, "schedule"), 0, 0
+    needs = sources.select("number", F.ceil(F.col("quota") / block_words).alias("blocks"), F.lit(0).cast("long").alias("done"))
+    given = spark.createDataFrame([], "slot long, number int, block long")
+    while True:
+        left = needs
+        if passes:
+            done = given.groupBy("number").count()
+            left = needs.drop("done").join(done, "number", "left").withColumn("done", F.coalesce("count", F.lit(0)))
+        left = left.select("number", "done", (F.col("blocks") - F.col("done")).alias("left")).where("left > 0")
+        more = int(left.agg(F.coalesce(F.sum("left"), F.lit(0))).first()[0])
+        if not more:
+            return given
+        turns = schedule(left.select("number", F.col("left").cast("double").alias("target")), more)
+        turns.join(left, "number").where("block < left").select(
+            (F.col("slot") + slots).alias("slot"), F.col("number").cast("int"), (F.col("block") + F.col("done")).cast("long").alias("block")
+        ).write.parquet(f"{folder}/pass={passes}")
+        placed = spark.read.parquet(f"{folder}/pass={passes}")
+        if placed.isEmpty():
+            return given
+        given, slots, passes = given.union(placed), slots + more, passes + 1
+
+
 def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix, as pieces of documents: ``slot``, ``doc_id``, ``copy``, ``first_word`` (from 0)
     and ``words``.
 
     Each source's pieces add up to its target, rounded down to whole words, so a document is taken
-    at most as often as the target allows. The last slots of a source come after the scheduled
-    ones if the schedule gave it fewer than it needs.
+    at most as often as the target allows.
     """
     sources = targets.where("target > 0").select("source", "number", "source_size", F.floor("target").alias("quota"))
     docs = sizes.where("size > 0").withColumn("mixed", F.xxhash64("doc_id", F.lit("order")))
@@ -147,10 +176,8 @@ def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     pieces = pieces.select(
         "number", "block", "doc_id", "copy", (low - F.col("begin")).alias("first_word"), (high - low).alias("words")
     )
-    slots = int(sources.agg(F.coalesce(F.sum(F.ceil(F.col("quota") / block_words)), F.lit(0))).first()[0])
-    late = F.lit(slots) + F.col("block")
-    return pieces.join(schedule(targets, slots), ["number", "block"], "left").select(
-        F.coalesce("slot", late).alias("slot"), "doc_id", "copy", "first_word", "words"
+    return pieces.join(scheduled_blocks(sources, block_words), ["number", "block"]).select(
+        "slot", "doc_id", "copy", "first_word", "words"
     )
 
 

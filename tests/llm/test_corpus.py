@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from batchworks.llm import captures, mixing
 from batchworks.llm.decontamination import align, contaminated
+from batchworks.llm.mixing import schedule
 from batchworks.sources.storage import new_folder
 from tests.llm.rows import doc_table, random_docs, with_clashing_columns
 
@@ -157,6 +158,19 @@ def test_any_stretch_of_the_mix_holds_the_weights(spark):
         assert [s.block for s in slots if s.number == number] == list(range(sum(s.number == number for s in slots)))
 
 
+def test_every_block_gets_one_slot_and_none_without(spark, monkeypatch):
+    quotas = [(0, 50_000), (1, 9_000), (2, 1), (3, 0), (4, 1025)]
+    sources = spark.createDataFrame(quotas, "number int, quota long")
+    found = [tuple(r) for r in mixing.scheduled_blocks(sources).collect()]
+    blocks = sorted((number, block) for number, quota in quotas for block in range(-(-quota // 1024)))
+    assert sorted(r[1:] for r in found) == blocks and len({r[0] for r in found}) == len(blocks)
+    for number, _ in quotas:  # later slots take later blocks
+        assert [b for _, n, b in sorted(found) if n == number] == [b for n, b in blocks if n == number]
+    monkeypatch.setattr(mixing, "schedule", lambda targets, slots: schedule(targets, slots).where("false"))
+    docs = spark.createDataFrame([(1, "some words", "a")], "doc_id long, text string, source string")
+    assert mixing.document_shares(docs).first().taken == 0
+
+
 def test_mixed_text_is_what_the_shares_say(spark):
     docs = spark.createDataFrame([(i, " ".join(f"{i}-{k}" for k in range(i * 100)), "s" + str(i % 2)) for i in range(30)], "doc_id long, text string, source string")
     shares = {r.doc_id: r.taken for r in mixing.document_shares(docs).collect()}
