@@ -7,7 +7,8 @@ landmarks are also looked for in longer windows, with up to two letters in betwe
 with a fixed set of landmark strings (the Nyström method): a text is described by its closest
 window to each landmark, these values are whitened by the landmarks' own kernel matrix, and a
 linear support vector machine separates the classes. Landmarks are the letter windows that set
-the toxic learning texts apart most, no two of them alike.
+the toxic learning texts apart most, no two of them alike. Some of them count only where a word begins: an
+insult's first letters may well stand in the middle of ordinary words.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ NEAREST = 0.55
 PUT_IN = 2
 
 _CODES = 32
+_WORD_START = np.uint32(1 << (5 * WINDOW_LETTERS))  # set in landmarks that must stand at a word's start
 _SPAN = WINDOW_LETTERS + PUT_IN
 _STRETCHED_LETTERS = 5  # shorter landmarks turn up with gaps in ordinary words
 _PLACES = list(combinations(range(WINDOW_LETTERS), 3))
@@ -57,8 +59,9 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _windows(chunk: Chunk, length: int = WINDOW_LETTERS) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of ``length`` letters of each word, packed five bits a letter, and the text of each.
+def _windows(chunk: Chunk, length: int = WINDOW_LETTERS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of ``length`` letters of each word, packed five bits a letter, the text of each, and whether
+    it begins a word.
 
     Characters that are not letters are dropped from a word, and letters that stand alone one
     after the other are read as one word, so ``i.d-i o t`` is not hidden.
@@ -73,7 +76,7 @@ def _windows(chunk: Chunk, length: int = WINDOW_LETTERS) -> tuple[np.ndarray, np
     word = np.cumsum(space) + text
     letters, text, word = letters[kept], text[kept], word[kept]
     if not len(letters):
-        return np.zeros(0, dtype=np.uint64), text
+        return np.zeros(0, dtype=np.uint64), text, text > 0
     new = np.ones(len(letters), dtype=bool)
     new[1:] = word[1:] != word[:-1]
     begins = np.flatnonzero(new)
@@ -89,7 +92,9 @@ def _windows(chunk: Chunk, length: int = WINDOW_LETTERS) -> tuple[np.ndarray, np
         codes = codes << np.uint64(5) | np.where(rest > k, padded[k : k + len(letters)], 0).astype(np.uint64)
     whole = rest >= WINDOW_LETTERS
     whole[begins] = sizes >= 3
-    return codes[whole], text[whole]
+    start = np.zeros(len(letters), dtype=bool)
+    start[begins] = True
+    return codes[whole], text[whole], start[whole]
 
 
 def _subsequences(codes: np.ndarray) -> np.ndarray:
@@ -140,7 +145,7 @@ def stretched(spans: np.ndarray, landmarks: np.ndarray) -> tuple[np.ndarray, np.
     marks = np.stack([landmarks >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31) for k in range(WINDOW_LETTERS)], axis=1)
     sizes = (marks > 0).sum(axis=1)
     # Landmarks by their first three letters.
-    begins = (landmarks >> np.uint32(5 * (WINDOW_LETTERS - 3))).astype(np.int64)
+    begins = ((landmarks & ~_WORD_START) >> np.uint32(5 * (WINDOW_LETTERS - 3))).astype(np.int64)
     order = np.argsort(begins, kind="stable")
     order = order[sizes[order] >= _STRETCHED_LETTERS]
     bounds = np.searchsorted(begins[order], np.arange(_CODES**3 + 1))
@@ -171,12 +176,14 @@ def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
     most windows be passed over by an upper bound that needs no landmark of its own.
     """
     result = np.zeros((chunk.rows.num_rows, len(landmarks)), dtype=np.float32)
-    spans, text = _windows(chunk, _SPAN)
+    spans, text, start = _windows(chunk, _SPAN)
     if not len(spans) or not len(landmarks):
         return result
+    anywhere = landmarks & _WORD_START == 0
     window, mark, value = stretched(spans, landmarks)
-    np.maximum.at(result, (text[window], mark), value)
-    codes = (spans >> np.uint64(5 * PUT_IN)).astype(np.uint32)
+    allowed = anywhere[mark] | start[window]
+    np.maximum.at(result, (text[window[allowed]], mark[allowed]), value[allowed])
+    codes = (spans >> np.uint64(5 * PUT_IN)).astype(np.uint32) | np.where(start, _WORD_START, np.uint32(0))
     bounds = _upper_bounds(landmarks.tobytes())
     letters = [(codes >> np.uint32(5 * (WINDOW_LETTERS - 1 - k)) & np.uint32(31)).astype(np.int32) for k in range(WINDOW_LETTERS)]
     most, least = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
@@ -186,7 +193,7 @@ def closeness(chunk: Chunk, landmarks: np.ndarray) -> np.ndarray:
     near = np.flatnonzero(most >= NEAREST * np.sqrt(least) - 1e-4)
     kinds, which = np.unique(codes[near], return_inverse=True)
     values = kernel(kinds, landmarks)
-    values[values < NEAREST] = 0
+    values[(values < NEAREST) | ~(anywhere | (kinds & _WORD_START > 0)[:, None])] = 0
     useful = values.max(axis=1, initial=0)[which] > 0
     np.maximum.at(result, text[near[useful]], values[which[useful]])
     return result
@@ -197,7 +204,9 @@ def _choose_landmarks(learning: DataFrame, toxic: int, clean: int) -> np.ndarray
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            codes, text = _windows(chunk)
+            codes, text, start = _windows(chunk)
+            codes = np.concatenate((codes, codes[start] | np.uint64(_WORD_START)))
+            text = np.concatenate((text, text[start]))
             pairs = np.unique(codes.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64))
             marked = chunk.rows.column("toxic").to_numpy(zero_copy_only=False)[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)]
             kinds, which = np.unique(pairs >> np.uint64(32), return_inverse=True)
