@@ -1,9 +1,10 @@
 """Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-A document is compared with a test item only where they share a seed, a run of a few words. Every
-run of an item is a seed, since an edited copy may have kept none but the everyday phrases. Around
-each seed the passage is aligned with the item word by word; edits, swapped words and small gaps
-lower the score but do not hide the copy.
+A document is compared with a test item only where they share a rare seed, a run of a few words that
+few items hold. An edited copy may have kept none but everyday phrases, so frequent runs count too,
+but only where two of them that do not overlap meet in one passage or where one makes up half of the
+item. A stock phrase alone starts nothing. Around the seeds the passage is aligned with the item word by
+word; edits, swapped words and small gaps lower the score but do not hide the copy.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from batchworks.llm.texts import BYTE_VALUES, SPACE, RollingHash, spread, text_c
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
+# A run of words is rare if it has at most this many places in a block of test items.
+RARE_PLACES = 20
+# Shared runs looked at together, one for each place in a text and place in an item.
+MEETINGS = 1 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Test items are compared in blocks of this many bytes of text, each sent to every task.
 BLOCK_BYTES = 8 << 20
@@ -72,37 +77,68 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
+def _meetings(items: _Items, hits: np.ndarray, low: np.ndarray, counts: np.ndarray, first: np.ndarray, size: int):
+    """Passages of the texts at ``hits`` that share enough with an item: text row, item, first seed, last seed.
+
+    ``low`` and ``counts`` say which of the items' runs equal the run at each hit; seeds are given by
+    the word at which the item would begin.
+    """
+    seed, place, rare = spread(low, counts), np.repeat(hits, counts), np.repeat(counts <= RARE_PLACES, counts)
+    row = np.searchsorted(first, place, side="right") - 1
+    inside = place + size <= first[row + 1]
+    seed, place, rare, row = seed[inside], place[inside], rare[inside], row[inside]
+    item, at = items.item[seed], items.at[seed]
+    begin = place - at
+    if not len(row):
+        return row, item, begin, begin
+    lengths = np.diff(items.first)
+    # Seeds of one item that begin within its length of each other share a passage.
+    order = np.lexsort((begin, item, row))
+    row, item, begin, place, at, rare = (x[order] for x in (row, item, begin, place, at, rare))
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > begin[:-1] + lengths[item[1:]])
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(row)) - 1
+    extent = size + np.minimum(*(np.maximum.reduceat(x, heads) - np.minimum.reduceat(x, heads) for x in (place, at)))
+    enough = np.logical_or.reduceat(rare, heads) | (extent >= 2 * size) | (2 * extent >= lengths[item[heads]])
+    heads, tails = heads[enough], tails[enough]
+    return row[heads], item[heads], begin[heads], begin[tails]
+
+
+def shared_passages(items: _Items, words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Pairs to align: text row, item, first and last place at which the item would begin.
+
+    Texts are gone through in parts with a bounded number of shared runs. Parts overlap by more than
+    the longest item, so each copy lies whole in one of them; some passages come twice.
+    """
+    runs = RollingHash(0xC2B2AE3D27D4EB4F).windows(words, size)
+    low, high = np.searchsorted(items.runs, runs), np.searchsorted(items.runs, runs, side="right")
+    hits = np.flatnonzero(high > low)
+    low, counts = low[hits], (high - low)[hits]
+    before = np.concatenate(([0], np.cumsum(counts)))
+    reach = 2 * int(np.diff(items.first).max())
+    found, done = [(np.zeros(0, dtype=np.int64),) * 4], 0
+    while done < len(hits):
+        after = max(done + 1, int(np.searchsorted(before, before[done] + MEETINGS, side="right")) - 1)
+        end = len(hits) if after == len(hits) else int(np.searchsorted(hits, hits[after] + reach))
+        found.append(_meetings(items, hits[done:end], low[done:end], counts[done:end], first, size))
+        done = after
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _passages(items: _Items, item_ids: list, size: int, min_score: float, id_type: pa.DataType):
     lengths = np.diff(items.first)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_bytes, of_words = RollingHash(), RollingHash(0xC2B2AE3D27D4EB4F)
+        of_bytes = RollingHash()
         for chunk in text_chunks(batches):
             words, first = _words(chunk.data, chunk.starts, of_bytes)
-            runs = of_words.windows(words, size)
-            low, high = np.searchsorted(items.runs, runs), np.searchsorted(items.runs, runs, side="right")
-            hits = np.flatnonzero(high > low)
-            if not len(hits):
-                continue
-            counts = (high - low)[hits]
-            seed, place = spread(low[hits], counts), np.repeat(hits, counts)
-            row = np.searchsorted(first, place, side="right") - 1
-            inside = place + size <= first[row + 1]
-            seed, place, row = seed[inside], place[inside], row[inside]
-            item, begin = items.item[seed], place - items.at[seed]
-            # Seeds of one item that begin within its length of each other share a passage.
-            order = np.lexsort((begin, item, row))
-            row, item, begin = row[order], item[order], begin[order]
-            new = np.ones(len(row), dtype=bool)
-            new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > begin[:-1] + lengths[item[1:]])
-            heads = np.flatnonzero(new)
-            tails = np.append(heads[1:], len(row)) - 1
-            if not len(heads):
+            row, item, begin, last = shared_passages(items, words, first, size)
+            if not len(row):
                 continue
-            row, item = row[heads], item[heads]
             slack = lengths[item] // 4 + 1
-            start = np.maximum(begin[heads] - slack, first[row])
-            stop = np.minimum(begin[tails] + lengths[item] + slack, first[row + 1])
+            start = np.maximum(begin - slack, first[row])
+            stop = np.minimum(last + lengths[item] + slack, first[row + 1])
             scores, ends = np.zeros(len(row)), np.zeros(len(row), dtype=np.int64)
             by_size = np.argsort(stop - start, kind="stable")
             done = 0
@@ -149,7 +185,8 @@ def contaminated(
     One row per document and item: ``doc_id``, ``item_id``, ``score`` (alignment score as a part
     of the item's score with itself, ``min_score`` to 1) and ``last_word``, the word of the
     document at which the copy ends. Words are compared without punctuation and the case of A-Z.
-    A copy is found if it has kept ``seed_words`` words of the item in a row, however common.
+    A copy is found if it has kept ``seed_words`` words of the item in a row that are rare among the
+    items, two such runs of any kind, or one that makes up half of the item.
     Null texts and items shorter than a seed match nothing; equal items are each reported; other
     columns are ignored; an empty table on either side gives an empty result.
     """

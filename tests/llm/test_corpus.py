@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from batchworks.llm import captures, mixing
+from batchworks.llm import captures, decontamination, mixing
 from batchworks.llm.decontamination import align, contaminated
 from batchworks.llm.mixing import schedule
 from batchworks.sources.storage import new_folder
@@ -112,6 +112,21 @@ def test_copies_with_many_changed_words_are_found(spark):
     assert found == {(i, i) for i in range(30)}
 
 
+def test_a_stock_phrase_of_many_items_starts_no_alignment(monkeypatch):
+    phrase = "which of the following is true".split()
+    items = [phrase + [f"w{i}x{k}" for k in range(14)] for i in range(5000)]
+    known = decontamination._Items([" ".join(i) for i in items] + [" ".join(phrase)], 4)
+    texts = [[f"v{k}" for k in range(30)] + phrase, [f"u{k}" for k in range(9)] + items[77], ["one", "two"]]
+    data = [" ".join(t).encode() for t in texts]
+    starts = np.cumsum([0, *map(len, data)])
+    words, first = decontamination._words(np.frombuffer(b"".join(data), np.uint8), starts, decontamination.RollingHash())
+    # The item that is nothing but the phrase is found in both texts; small parts find the same.
+    for meetings in (1 << 20, 1):
+        monkeypatch.setattr(decontamination, "MEETINGS", meetings)
+        row, item, _, _ = decontamination.shared_passages(known, words, first, 4)
+        assert set(zip(row.tolist(), item.tolist())) == {(0, 5000), (1, 5000), (1, 77)}
+
+
 def targets_by_hand(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
