@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -67,3 +67,10 @@ def publish_checked(spark: SparkSession, name: str, checked: DataFrame, columns:
     outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
     return spark.read.parquet(folder).where(F.col("outcome") == "clean").select(*columns)
+
+
+def save_batches(spark: SparkSession, folder: str, batches: Iterable[DataFrame]) -> DataFrame:
+    """Write each batch in turn as plain Parquet below ``folder``; return all rows with their ``batch`` number."""
+    for number, rows in enumerate(batches):
+        rows.write.parquet(f"{folder}/batch={number}")
+    return spark.read.parquet(folder)

@@ -7,12 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from batchworks.functions.times import MDY_HM
-from batchworks.jobs.common import publish, publish_checked
+from batchworks.jobs.common import publish, publish_checked, save_batches
 from batchworks.plans import visits as plan
 from batchworks.sources.storage import new_folder
 from batchworks.sources.tables import read_table
 from batchworks.sources.textio import key_value_line
-from batchworks.streaming.sinks import UpdateLog
 
 LOG = "visit_log"
 
@@ -224,15 +223,10 @@ def daily_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_log_batches(spark: SparkSession, folder: str, batches: Iterable[DataFrame]) -> DataFrame:
     """Fold batches of log lines in turn into the visitor summary table below ``folder``.
 
-    A batch writes the new summary of its own visitors only; the table is the newest row of
-    every visitor. The order of the batches does not matter.
+    Each batch adds the summary of its own lines and reads nothing that others have written. The order of
+    the batches does not matter.
     """
-    log = UpdateLog(spark, folder, ["visitor"])
-    for i, batch in enumerate(batches):
-        summary = plan.visitor_summary(batch)
-        known = log.latest_rows(summary.schema).join(summary.select("visitor"), "visitor", "left_semi")
-        log.append(i, plan.merge_summaries(known, summary))
-    return log.latest_rows(summary.schema)
+    return plan.merge_summaries(save_batches(spark, folder, map(plan.visitor_summary, batches)))
 
 
 def visitor_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:

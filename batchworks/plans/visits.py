@@ -127,15 +127,12 @@ def summarize_visitors(typed: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch summary into a summary table: least first, greatest last, summed visits."""
-    t = table.alias("t")
-    b = batch.alias("b")
-    return t.join(b, "visitor", "full").select(
-        "visitor",
-        F.least("t.first_visit", "b.first_visit").alias("first_visit"),
-        F.greatest("t.last_visit", "b.last_visit").alias("last_visit"),
-        (F.coalesce("t.visits", F.lit(0)) + F.coalesce("b.visits", F.lit(0))).alias("visits"),
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per visitor from the rows of several summaries: least first, greatest last, summed visits."""
+    return summaries.groupBy("visitor").agg(
+        F.min("first_visit").alias("first_visit"),
+        F.max("last_visit").alias("last_visit"),
+        F.sum("visits").alias("visits"),
     )
 
 

@@ -69,7 +69,7 @@ def test_merge_equals_whole_summary(log, spark):
     whole = plan.visitor_summary(log)
     a = plan.visitor_summary(log.where("row_id % 2 = 0"))
     b = plan.visitor_summary(log.where("row_id % 2 = 1"))
-    assert_same_rows(plan.merge_summaries(a, b), whole)
+    assert_same_rows(plan.merge_summaries(a.union(b)), whole)
     halves = [log.where("row_id % 2 = 0"), log.where("row_id % 2 = 1")]
     for batches in (halves, halves[::-1]):
         assert_same_rows(jobs.merge_log_batches(spark, new_folder(spark, "merged"), batches), whole)
