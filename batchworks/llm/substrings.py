@@ -1,11 +1,11 @@
-"""Repeated byte strings: suffix buckets refined by the q-grams at later offsets.
+"""Repeated byte strings: suffix buckets refined by the buckets of later offsets.
 
 Removed is each byte covered by a string of ``length`` bytes that also starts in a document with
 a smaller id. Equal strings are found as in suffix sorting by bucket-pointer refinement: suffixes
 first fall into buckets by their first bytes (q-grams), and a bucket is refined by sorting its
-members on the q-grams at later offsets, one after the other, until the first ``length`` bytes are
-told apart. Only buckets that still hold suffixes of
-several documents are refined further.
+members on the bucket numbers of the suffixes at a later offset. Those numbers were refined by the pass
+before, so each pass tells twice as many bytes apart. Only buckets that still hold suffixes of several
+documents are refined further.
 
 A corpus has too many suffixes to sort at once, so they are dealt out first. Each string of
 ``length`` bytes has an anchor, the position of the least hash among the short byte groups inside
@@ -47,8 +47,11 @@ STRING_BYTES = 50
 GROUP_BYTES = 16
 QGRAM = 8
 
-# A run of neighbouring strings of one document.
-RUN = np.dtype([("doc", np.int64), ("begin", np.int32), ("count", np.int32)])
+# A bucket is refined in slices of about this many bytes, so that the arrays for sorting stay small.
+SLICE_BYTES = 1 << 19
+
+# A run of neighbouring strings of one document. ``part`` is a piece of its anchor's hash, by which slices are cut.
+RUN = np.dtype([("doc", np.int64), ("begin", np.int32), ("count", np.int32), ("part", np.uint8)])
 
 
 def _anchored(chunk: Chunk, rolling: RollingHash, length: int) -> tuple[np.ndarray, ...]:
@@ -129,6 +132,7 @@ def _stretches(buckets: int, length: int):
             content, owner = chunk.data.tobytes(), {}
             runs = np.empty(len(row), dtype=RUN)
             runs["doc"], runs["begin"], runs["count"] = ids[row], begins - chunk.starts[row], counts
+            runs["part"] = keys >> np.uint64(24) & np.uint64(255)  # upper bits of a least hash are mostly zero
             spans = zip(begins.tolist(), (begins + counts + length - 1).tolist(), ids[row].tolist(), strict=True)
             # Texts are in order of their ids, so the first of equal stretches has the smallest.
             known = np.array([owner.setdefault(content[a:b], doc) != doc for a, b, doc in spans], dtype=bool)
@@ -155,32 +159,51 @@ def _stretches(buckets: int, length: int):
 def equal_strings(data: np.ndarray, begins: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes at ``begins``: the least ``doc`` among its equals.
 
-    Bucket-pointer refinement in a simple form. The q-gram at a position, read as a number, is the identifier of
-    its initial bucket; each pass sorts the unsettled suffixes on the pair of their own bucket and
-    the initial bucket of a later offset, and numbers the refined buckets for the next pass. A
-    suffix is settled once all members of its bucket stem from one document.
+    ``begins`` ascend, and strings of different documents do not overlap.
+
+    Bucket-pointer refinement: suffixes first share a bucket if they have the same q-gram. Once buckets tell
+    the first k bytes apart, a bucket is refined by sorting its members on the bucket numbers of the suffixes
+    k bytes later, which tells 2k bytes apart, and the new numbers are the pointers of the next pass.
+
+    A bucket whose members all stem from one document is settled and keeps its number: no suffix of
+    another document can point to it, so it still tells documents apart. Of the suffixes between
+    ``begins``, only those that a later pass points to are sorted.
     """
-    q = min(QGRAM, length)
-    grams = np.zeros(len(data) - q + 1, dtype=np.uint64)
-    for k in range(q):
-        grams = (grams << np.uint64(8)) | data[k : len(data) - q + 1 + k]
     least = doc.copy()
-    open_, bucket = np.arange(len(begins)), np.zeros(len(begins), dtype=np.int64)
-    offsets = [*range(0, length - q, q), length - q]
-    for offset in offsets:
-        if not len(open_):
+    if not len(begins):
+        return least
+    told = min(QGRAM, length)
+    widths = [told]
+    while widths[-1] < length:
+        widths.append(min(2 * widths[-1], length))
+    wanted = np.zeros(len(data), dtype=bool)
+    wanted[begins] = True
+    string = np.cumsum(wanted, dtype=np.int32) - 1  # the last one that begins at or before a byte
+    needed = {length: wanted}
+    for narrow, wide in zip(widths[-2::-1], widths[:0:-1], strict=True):
+        needed[narrow] = needed[wide].copy()
+        needed[narrow][wide - narrow :] |= needed[wide][: narrow - wide]
+    members = np.flatnonzero(needed[told]).astype(np.int32)
+    key = np.zeros(len(members), dtype=np.uint64)
+    for k in range(told):
+        key = key << np.uint64(8) | data[members + k]
+    bucket, used = np.zeros(len(data), dtype=np.uint32), 0
+    while len(members):
+        order = np.argsort(key)
+        key, members = key[order], members[order]
+        first, sizes = runs_where(np.concatenate(([True], key[1:] != key[:-1])))
+        owner = doc[string[members]]
+        low = np.minimum.reduceat(owner, first)
+        shared = np.repeat(low < np.maximum.reduceat(owner, first), sizes)
+        if told == length:
+            least[string[members]] = np.repeat(low, sizes)
             break
-        pointer = grams[begins[open_] + offset]
-        order = np.lexsort((pointer, bucket))
-        pointer, sorted_bucket = pointer[order], bucket[order]
-        new = np.concatenate(([True], (pointer[1:] != pointer[:-1]) | (sorted_bucket[1:] != sorted_bucket[:-1])))
-        first, sizes = runs_where(new)
-        members = open_[order]
-        low, high = np.minimum.reduceat(doc[members], first), np.maximum.reduceat(doc[members], first)
-        mixed = np.repeat(low < high, sizes)
-        if offset == offsets[-1]:
-            least[members] = np.repeat(low, sizes)
-        open_, bucket = members[mixed], np.repeat(np.arange(len(first)), sizes)[mixed]
+        bucket[members] = np.repeat(np.arange(used, used + len(first), dtype=np.uint32), sizes)
+        used += len(first)
+        wide = min(2 * told, length)
+        members = members[shared & needed[wide][members]]
+        key = bucket[members].astype(np.uint64) << np.uint64(32) | bucket[members + (wide - told)]
+        told = wide
     return least
 
 
@@ -202,10 +225,16 @@ def _repeated(length: int):
         least = np.full(len(number), np.iinfo(np.int64).max)
         np.minimum.at(least, kind, runs["doc"])
         counts = runs["count"][example]
-        source = np.zeros(0, dtype=np.int64)
-        if len(example):
-            source = equal_strings(data, spread(starts[:-1][example], counts), np.repeat(least, counts), length)
         before = np.concatenate(([0], np.cumsum(counts)))
+        source = np.zeros(before[-1], dtype=np.int64)
+        slices = 1 + int((counts + length - 1).sum()) // SLICE_BYTES
+        slice_of = runs["part"][example].astype(np.int64) * slices >> 8
+        for i in range(slices):
+            chosen = np.flatnonzero(slice_of == i)
+            strings, sizes = counts[chosen], counts[chosen] + length - 1
+            part = data[spread(starts[:-1][example[chosen]], sizes)]
+            begins = spread(np.cumsum(sizes) - sizes, strings)
+            source[spread(before[:-1][chosen], strings)] = equal_strings(part, begins, np.repeat(least[chosen], strings), length)
         doc = np.repeat(runs["doc"], runs["count"])
         earlier = doc > source[spread(before[:-1][kind], runs["count"])]
         doc, place = doc[earlier], spread(runs["begin"], runs["count"])[earlier]

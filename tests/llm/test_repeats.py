@@ -77,6 +77,22 @@ def test_suffix_buckets_are_told_apart_by_late_bytes():
     assert equal_strings(data, np.array([0, 13, 26]), np.array([5, 3, 4]), 13).tolist() == [4, 3, 4]
 
 
+@pytest.mark.parametrize("length", [1, 7, 8, 9, 16, 21, 32, 50])
+def test_refined_buckets_match_a_plain_search(length):
+    rng = np.random.default_rng(length)
+    blocks = [rng.choice(np.frombuffer(b"ab", np.uint8), length) for _ in range(4)]
+    data, begins, doc = [], [], []
+    for _ in range(60):  # pieces of few repeated blocks, so that many strings differ late or not at all
+        piece = np.concatenate([blocks[i] for i in rng.integers(0, 4, 3)])
+        begins += range(sum(map(len, data)), sum(map(len, data)) + int(rng.integers(1, 2 * length + 2)))
+        doc += [int(rng.integers(1, 9))] * (len(begins) - len(doc))
+        data.append(piece)
+    whole = np.concatenate(data)
+    strings = [whole[b : b + length].tobytes() for b in begins]
+    least = {s: min(d for t, d in zip(strings, doc) if t == s) for s in set(strings)}
+    assert equal_strings(whole, np.array(begins), np.array(doc), length).tolist() == [least[s] for s in strings]
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, remove_repeated_lines])
 def test_empty_table_gives_empty_result(spark, operator):
     assert operator(doc_table(spark, [(1, "x")]).where("false")).count() == 0
