@@ -166,7 +166,7 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many links lead from the nearest league page to each page."""
     league = read_table(spark, data_dir, LEAGUE).select(F.col("page_id").alias("page"))
-    return plan.distance_from(_links(spark, data_dir), league)
+    return structure.distance_from(_links(spark, data_dir), league)
 
 
 def link_count_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ links to the other; repeated links and self-links change nothing unless stated.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from batchworks.operators.rounds import repeat_until_settled
@@ -89,7 +91,7 @@ def link_core_numbers(page_links: DataFrame) -> DataFrame:
     buckets = bucket_count(page_links)
     pairs = neighbour_pairs(page_links)
     both = pairs.selectExpr("inline(array(struct(a as other, b as page), struct(b as other, a as page)))")
-    links = save_bucketed(both, "other", buckets, new_folder(spark, "neighbours"))
+    links = save_bucketed(both.repartition(buckets, "other"), "other", buckets, new_folder(spark, "neighbours"))
 
     def fall(state: DataFrame) -> DataFrame:
         standing = links.join(state.hint("shuffle_hash"), F.col("other") == F.col("node")).groupBy("page", "core").count()
@@ -129,7 +131,8 @@ def mutual_link_groups(page_links: DataFrame) -> DataFrame:
         # Each page leads to itself, each link forth with the one label and back with the other.
         forth, back = links.select("src", "dst", F.lit(1).alias("way")), links.select("dst", "src", F.lit(-1))
         own = pages.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("way"))
-        ways = save_bucketed(own.union(forth).union(back), "src", buckets, new_folder(spark, "group-ways"))
+        ways = own.union(forth).union(back).repartition(buckets, "src")
+        ways = save_bucketed(ways, "src", buckets, new_folder(spark, "group-ways"))
 
         def spread(state: DataFrame, ways: DataFrame = ways) -> DataFrame:
             reached = ways.join(state.hint("shuffle_hash"), F.col("src") == F.col("node"))
@@ -152,3 +155,31 @@ def mutual_link_groups(page_links: DataFrame) -> DataFrame:
         found = found.union(more)
     sizes = found.groupBy("group_id").agg(F.count("*").alias("group_pages"))
     return found.join(sizes, "group_id").select("page", "group_id", "group_pages")
+
+
+def distance_from(page_links: DataFrame, starts: DataFrame) -> DataFrame:
+    """(page, distance): the least number of links from any page of ``starts`` (``page``) to each page that
+    can be reached. Pages of ``starts`` that are not in the graph are left out.
+
+    Breadth first: every round follows the links of the pages found last, so each link is followed once. The links
+    are saved once by source and the pages found by page, so a round shuffles nothing but the pages it reaches.
+    """
+    spark = page_links.sparkSession
+    buckets = bucket_count(page_links)
+    # A hub has at most one row per page by then.
+    links = edges(page_links).where("src != dst").distinct().repartition(buckets, "src")
+    links = save_bucketed(links, "src", buckets, new_folder(spark, "distance-links"))
+    rounds = count()
+
+    def follow(state: DataFrame) -> DataFrame:
+        distance = next(rounds)
+        last = state.where(F.col("distance") == distance).hint("shuffle_hash")
+        reached = links.join(last, F.col("src") == F.col("node")).select(F.col("dst").alias("page")).distinct()
+        return state.join(reached.hint("shuffle_hash"), F.col("node") == F.col("page"), "full_outer").select(
+            F.coalesce("node", "page").alias("node"), F.coalesce("distance", F.lit(distance + 1)).alias("distance")
+        )
+
+    start = graph_nodes(page_links).join(starts.select("page").distinct(), "page", "left_semi")
+    start = start.select(F.col("page").alias("node"), F.lit(0).alias("distance"))
+    found = repeat_until_settled(start, follow, F.count("*"), buckets, at_once=1)
+    return found.select(F.col("node").alias("page"), "distance")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, functions as F
 from batchworks.operators.aggregates import integer_stats
 from batchworks.operators.components import connected_components
 from batchworks.operators.ranking import rank_by_fewer, top_n
-from batchworks.sources.storage import new_folder
 
 
 def edges(page_links: DataFrame) -> DataFrame:
@@ -134,25 +133,3 @@ def link_components(page_links: DataFrame) -> DataFrame:
     )
     sizes = named.groupBy("component").agg(F.count(F.lit(1)).alias("component_pages"))
     return named.join(sizes, "component").select("page", "component", "component_pages")
-
-
-def distance_from(page_links: DataFrame, starts: DataFrame) -> DataFrame:
-    """(page, distance): the least number of links from any page of ``starts`` (``page``) to each
-    page that can be reached.
-
-    Breadth first: every round follows the links of the pages found last and keeps the new ones.
-    Rounds are written to the shared folder, one for each distance.
-    """
-    spark = page_links.sparkSession
-    folder = new_folder(spark, "distances")
-    found = graph_nodes(page_links).join(starts.select("page").distinct(), "page", "left_semi").select("page")
-    distance = 0
-    while True:
-        found.withColumn("distance", F.lit(distance)).write.parquet(f"{folder}/round={distance}")
-        last = spark.read.parquet(f"{folder}/round={distance}")
-        reached = spark.read.parquet(*[f"{folder}/round={d}" for d in range(distance + 1)])
-        if last.isEmpty():
-            return reached
-        rows = page_links.join(last.select("page"), page_links["page_id"] == last["page"], "left_semi")
-        found = rows.select(F.explode("links").alias("page")).distinct().join(reached, "page", "left_anti")
-        distance += 1

@@ -20,7 +20,8 @@ def save_bucketed(df: DataFrame, column: str, buckets: int, path: str) -> DataFr
 
     Spark takes the buckets of a table from the catalog, so it is registered for as long as it
     takes to read its description. No sort order is written: the joins that read the buckets
-    need none.
+    need none. Every task writes a file for each bucket that it has rows of, so large tables should
+    come partitioned by ``column``.
     """
     spark, name = df.sparkSession, f"bw_{uuid.uuid4().hex}"
     df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)

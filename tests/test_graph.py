@@ -5,7 +5,8 @@ import random
 import pytest
 
 from batchworks.operators.components import connected_components
-from batchworks.plans.links import distance_from, link_components
+from batchworks.plans.link_structure import distance_from
+from batchworks.plans.links import link_components
 from batchworks.plans.pagerank import prepare_graph, rounds_needed, step, initial_ranks
 
 LINKS = "page_id long, links array<long>"
