@@ -201,11 +201,12 @@ class CaptureIndex:
         return lines[at][1].decode(), int(lines[at][2]), int(lines[at][3])
 
 
-def read_captures(spark: SparkSession, keys: DataFrame, folder: str) -> DataFrame:
+def read_captures(spark: SparkSession, keys: DataFrame, folder: str, all_known: bool = False) -> DataFrame:
     """Look up ``key`` values in the index below ``folder`` and read their records.
 
     Returns ``page_id``, ``record_type``, ``refers_to``, ``payload``, ``url`` and ``digest`` (that of
-    the full payload, as recorded) for each key that the index has. Keys are looked up in sorted order and records read in file order, so blocks
+    the full payload, as recorded) for each key that the index has. With ``all_known``, a key that it does not have
+    is an error. Keys are looked up in sorted order and records read in file order, so blocks
     and archives are each opened by few tasks.
     """
     # One row per index file, so as many as the sort had partitions.
@@ -214,7 +215,10 @@ def read_captures(spark: SparkSession, keys: DataFrame, folder: str) -> DataFram
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder, index_files)
         for batch in batches:
-            found = [f for key in batch.column(0).to_pylist() if (f := index.find(key)) is not None]
+            wanted = batch.column(0).to_pylist()
+            found = [f for key in wanted if (f := index.find(key)) is not None]
+            if all_known and len(found) < len(wanted):
+                raise LookupError(f"{len(wanted) - len(found)} captures between {wanted[0]} and {wanted[-1]} are not in the index")
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int64()),
                  pa.array([f[2] for f in found], pa.int64())],
@@ -257,7 +261,8 @@ def read_captures(spark: SparkSession, keys: DataFrame, folder: str) -> DataFram
 def captured_payloads(captures: DataFrame) -> DataFrame:
     """``payload_bytes`` and ``payload_digest`` (SHA-256) of each page's full payload; a revisit's is
     that of the response it refers to. Repeated rows of a page give one row; pages that share an id
-    but not the payload give one each."""
+    but not the payload give one each. A payload that differs from its recorded digest, or a revisit whose
+    response is not among ``captures``, is an error."""
     facts = captures.select(
         "page_id", "record_type", "refers_to", "digest",
         F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("actual"),
@@ -266,6 +271,7 @@ def captured_payloads(captures: DataFrame) -> DataFrame:
         F.col("page_id").alias("of"), F.col("size").alias("payload_bytes"), F.col("actual").alias("payload_digest")
     )
     same = (F.coalesce("refers_to", "page_id") == F.col("of")) & (F.col("digest") == F.col("payload_digest"))
-    return facts.join(originals, same).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    lost = F.raise_error(F.format_string("the payload of page %s is damaged or its response is missing", "page_id"))
+    return facts.join(originals, same, "left").select(
+        "page_id", "payload_bytes", F.coalesce("payload_digest", lost).alias("payload_digest"), "record_type", "refers_to"
     ).distinct()

@@ -65,7 +65,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     places = captures.write_archives(read_table(spark, data_dir, "pages"), folder)
     captures.write_index(places, folder)
-    return captures.captured_payloads(captures.read_captures(spark, places, folder))
+    return captures.captured_payloads(captures.read_captures(spark, places, folder, all_known=True))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

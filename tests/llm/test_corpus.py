@@ -33,6 +33,18 @@ def test_archives_give_back_every_page(spark):
     assert {p: r.refers_to for p, r in found.items() if r.record_type == "revisit"} == {9: 5, 8: 7}
     unknown = spark.createDataFrame([("com,example,b)/none 1",), ("",), ("zzz",)], "key string")
     assert captures.read_captures(spark, unknown, folder).count() == 0
+    with pytest.raises(Exception, match="3 captures|2 captures|1 captures"):
+        captures.read_captures(spark, unknown, folder, all_known=True).count()
+
+
+def test_damaged_or_missing_payloads_are_reported(spark):
+    payload, digest = b"x" * 200, hashlib.sha256(b"x" * 200).hexdigest()
+    schema = "page_id long, record_type string, refers_to long, payload binary, url string, digest string"
+    response, revisit = (1, "response", None, payload, "u", digest), (2, "revisit", 1, b"", "v", digest)
+    assert captures.captured_payloads(spark.createDataFrame([response, revisit], schema)).count() == 2
+    for rows in [revisit], [(1, "response", None, payload[1:], "u", digest)]:
+        with pytest.raises(Exception, match="damaged or its response is missing"):
+            captures.captured_payloads(spark.createDataFrame(rows, schema)).collect()
 
 
 def test_archives_of_pages_that_share_an_id(spark):
