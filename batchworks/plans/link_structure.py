@@ -84,27 +84,58 @@ def link_core_numbers(page_links: DataFrame) -> DataFrame:
 
     Every page starts with its number of neighbours and repeatedly falls to the greatest k such that k of its
     neighbours stand at k or more. This peels off weakly linked pages all over the graph at once and ends at
-    the core numbers. A page's neighbours are counted by their standing before they are
-    shuffled, so a hub receives a row per different standing, not per neighbour.
+    the core numbers. A page keeps count of the neighbours that stand below it, so only pages that fell tell
+    their neighbours, and only those with more neighbours than the new standing: for the others nothing
+    changes. What a page is told is counted by standing before it is shuffled, so a hub receives a row per
+    different standing, not per neighbour.
     """
     spark = page_links.sparkSession
     buckets = bucket_count(page_links)
-    pairs = neighbour_pairs(page_links)
+    pairs = _saved(neighbour_pairs(page_links), "neighbours")
     both = pairs.selectExpr("inline(array(struct(a as other, b as page), struct(b as other, a as page)))")
-    links = save_bucketed(both.repartition(buckets, "other"), "other", buckets, new_folder(spark, "neighbours"))
+    degrees = _saved(both.groupBy("page").agg(F.count("*").cast("int").alias("neighbours")), "degrees")
+    links = both.join(degrees, "page").repartition(buckets, "other")
+    links = save_bucketed(links, "other", buckets, new_folder(spark, "neighbour-links"))
 
     def fall(state: DataFrame) -> DataFrame:
-        standing = links.join(state.hint("shuffle_hash"), F.col("other") == F.col("node")).groupBy("page", "core").count()
-        at_least = F.sum("count").over(Window.partitionBy("page").orderBy(F.desc("core")))
-        return (
-            standing.withColumn("at_least", at_least)
-            .groupBy(F.col("page").alias("node"))
-            .agg(F.max(F.least("core", "at_least")).alias("core"))
+        fallen = state.where("before is null or before > core").select("node", "core", "before")
+        told = links.join(fallen.hint("shuffle_hash"), F.col("other") == F.col("node")).where("core < neighbours")
+        # One neighbour more at the new standing, and one less at the old one if the page was told of that.
+        changes = told.select(
+            "page", "neighbours", F.expr("inline(array(struct(core as at, 1 as n), struct(before as at, -1 as n)))")
+        ).where("at < neighbours")
+        changes = changes.groupBy("page", "at").agg(F.sum("n").alias("n")).where("n != 0")
+        changes = changes.groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("changes"))
+        joined = state.join(changes.hint("shuffle_hash"), F.col("node") == F.col("page"), "left")
+        merged = F.map_zip_with("below", "changes", lambda at, n, more: F.coalesce(n, F.lit(0)) + F.coalesce(more, F.lit(0)))
+        counted = joined.select(
+            "node", "neighbours", F.col("core").alias("before"),
+            F.when(F.col("changes").isNull(), F.col("below"))
+            .otherwise(F.map_filter(merged, lambda at, n: (n > 0) & (at < F.col("core")))).alias("below"),
+            F.when(F.col("changes").isNotNull(), F.lit(True)).alias("told"),
+        )
+        # From the lowest standing up: how many neighbours are left that stand there or higher.
+        start = F.struct(F.col("neighbours").cast("long").alias("left"), F.lit(0).cast("long").alias("core"))
+        core = F.aggregate(
+            F.array_sort(F.map_entries("below")),
+            start,
+            lambda so_far, at: F.struct(
+                (so_far["left"] - at["value"]).alias("left"),
+                F.greatest(so_far["core"], F.least(at["key"], so_far["left"])).alias("core"),
+            ),
+            lambda so_far: F.greatest(so_far["core"], F.least("before", so_far["left"])).cast("int"),
+        )
+        return counted.select(
+            "node", "neighbours", F.when(F.col("told"), core).otherwise(F.col("before")).alias("core"), "before", "below"
         )
 
-    start = links.groupBy(F.col("other").alias("node")).agg(F.count("*").alias("core"))
+    start = degrees.select(
+        F.col("page").alias("node"), "neighbours", F.col("neighbours").alias("core"),
+        F.lit(None).cast("int").alias("before"), F.expr("cast(map() as map<int, bigint>)").alias("below"),
+    )
+    start = save_bucketed(start, "node", buckets, new_folder(spark, "core-pages"))
     total = F.coalesce(F.sum(F.col("core").cast("decimal(38,0)")), F.lit(0))
-    cores = repeat_until_settled(start, fall, total, buckets)
+    cores = repeat_until_settled(start, fall, total, buckets, at_once=1).select("node", "core")
     return graph_nodes(page_links).join(cores, F.col("page") == F.col("node"), "left").select(
         "page", F.coalesce("core", F.lit(0)).cast("int").alias("core")
     )
