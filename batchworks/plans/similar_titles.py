@@ -16,9 +16,10 @@ from itertools import combinations
 from math import ceil, comb, floor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from batchworks.functions.text import WORD_SEPARATORS, normalize_token, tokenize
+from batchworks.sources.storage import new_folder
 
 FREQUENT_WORDS = 10_000
 _MOST_GROUPS = 64  # of one set and one size of its partner
@@ -69,12 +70,22 @@ def word_groups(words: list[str], percent: int) -> Iterator[tuple[int, int, tupl
                 yield min(size, other), max(size, other), group
 
 
+def _saved(rows: DataFrame, label: str) -> DataFrame:
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def similar_word_sets(sets: DataFrame, percent: int = 75) -> DataFrame:
     """Pairs of different word sets that share at least ``percent`` (1 to 100) of the words in either.
 
     ``sets`` has ``words`` (distinct, in byte order) and ``titles``. Returns ``words_a``, ``words_b`` (joined by
     spaces, the smaller text first), ``titles_a``, ``titles_b`` and ``similarity``.
+
+    Hardly any group is shared. So the sets are saved with a number each, only these numbers are gathered by
+    group, and words are fetched for the pairs that met.
     """
+    sets = _saved(sets.select("words", "titles", F.monotonically_increasing_id().alias("id")), "title-words")
     words = sets.select(F.explode("words").alias("word")).groupBy("word").count()
     # Any order of the words gives the same pairs; putting the most frequent ones last keeps groups small.
     # Their number is bounded, so the list can be sent to every task.
@@ -89,20 +100,26 @@ def similar_word_sets(sets: DataFrame, percent: int = 75) -> DataFrame:
                     found.sort(key=lambda word: (place.get(word, -1), word))
                     for low, high, group in word_groups(found, percent):
                         text = "\n".join((str(low), str(high), *sorted(group)))
-                        keys.append(hashlib.blake2b(text.encode(), digest_size=8).digest())
+                        digest = hashlib.blake2b(text.encode(), digest_size=8).digest()
+                        keys.append(int.from_bytes(digest, signed=True))
                         longer.append(None if low == high else len(found) == high)
                         origin.append(i)
-                taken = part.take(pa.array(origin, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.binary()), pa.array(longer, pa.bool_()), *taken.columns],
-                    names=["key", "longer", "words", "titles"],
+                    [pa.array(keys, pa.int64()), pa.array(longer, pa.bool_()), part.column("id").take(pa.array(origin, pa.int64()))],
+                    names=["key", "longer", "id"],
                 )
 
-    groups = sets.mapInArrow(grouped, "key binary, longer boolean, words array<string>, titles long")
+    groups = sets.select("words", "id").mapInArrow(grouped, "key long, longer boolean, id long")
     # The key holds both sizes: shorter sets meet longer ones, and sets of one size meet each other.
-    one = groups.where("longer is null or not longer").select("key", "longer", F.struct("words", "titles").alias("a"))
-    other = groups.where("longer is null or longer").select("key", F.struct("words", "titles").alias("b"))
-    meet = one.join(other, "key").where("longer is not null or a.words < b.words")
+    in_group = Window.partitionBy("key")
+    shorter, others = F.count_if(~F.col("longer")).over(in_group), F.count("*").over(in_group)
+    partners = F.when(F.col("longer").isNull(), others - 1).when(F.col("longer"), shorter).otherwise(others - shorter)
+    groups = _saved(groups.withColumn("partners", partners).where("partners > 0").drop("partners"), "title-groups")
+    one = groups.where("longer is null or not longer").select("key", "longer", F.col("id").alias("id_a"))
+    other = groups.where("longer is null or longer").select("key", F.col("id").alias("id_b"))
+    meet = one.join(other, "key").where("longer is not null or id_a < id_b").select("id_a", "id_b").distinct()
+    for side in "ab":
+        meet = meet.join(sets.select(F.col("id").alias(f"id_{side}"), F.struct("words", "titles").alias(side)), f"id_{side}")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     compared = meet.select("a", "b", shared.alias("shared")).withColumn(
         "all", F.size("a.words") + F.size("b.words") - F.col("shared")
@@ -116,4 +133,4 @@ def similar_word_sets(sets: DataFrame, percent: int = 75) -> DataFrame:
     return named.select(
         first["words"].alias("words_a"), second["words"].alias("words_b"),
         first["titles"].alias("titles_a"), second["titles"].alias("titles_b"), "similarity",
-    ).distinct()
+    )

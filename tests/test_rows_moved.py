@@ -39,3 +39,15 @@ def megabytes_moved(folder, job):
 @pytest.mark.parametrize(("job", "most"), [("link_core_numbers", 1.2)])
 def test_settled_pages_are_not_sent_again(tmp_path, job, most):
     assert megabytes_moved(tmp_path, GRAPH + f"assert link_structure.{job}(links).count() == 5040") < most
+
+
+# 2,000 sets of eight long words, of which no two are similar.
+SETS = """
+from batchworks.plans.similar_titles import similar_word_sets
+words = "sort_array(transform(sequence(1, 8), i -> sha2(string(id * 8 + i), 256))) as words"
+assert similar_word_sets(spark.range(2000).selectExpr(words, "1L as titles")).count() == 0
+"""
+
+
+def test_words_are_not_sent_with_every_group(tmp_path):
+    assert megabytes_moved(tmp_path, SETS) < 6
