@@ -147,7 +147,8 @@ def mutual_link_groups(page_links: DataFrame) -> DataFrame:
     Two labels spread through the graph together: along the links the least page that reaches a page, and
     against them the least page that it reaches. Where both are the same page, the page belongs to that one's
     group. Pages of one group always share both labels, so links between differently labelled pages are
-    dropped and the rest starts anew. The number of rounds follows the longest of the shortest ways.
+    dropped and the rest starts anew. The number of rounds follows the longest of the shortest ways, but a page
+    passes a label on only in the round after it got it, so the late rounds move few rows.
     """
     spark = page_links.sparkSession
     buckets = bucket_count(page_links)
@@ -155,29 +156,32 @@ def mutual_link_groups(page_links: DataFrame) -> DataFrame:
     pages = graph_nodes(page_links).select(F.col("page").alias("node"))
     settled = []
     while True:
-        pages = save_bucketed(pages, "node", buckets, new_folder(spark, "group-pages"))
-        if pages.isEmpty():
+        start = pages.selectExpr("node", "node as from", "node as to", "true as from_fell", "true as to_fell")
+        start = save_bucketed(start.repartition(buckets, "node"), "node", buckets, new_folder(spark, "group-pages"))
+        if start.isEmpty():
             break
-        links = _saved(links, "group-links")
-        # Each page leads to itself, each link forth with the one label and back with the other.
-        forth, back = links.select("src", "dst", F.lit(1).alias("way")), links.select("dst", "src", F.lit(-1))
-        own = pages.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("way"))
-        ways = own.union(forth).union(back).repartition(buckets, "src")
-        ways = save_bucketed(ways, "src", buckets, new_folder(spark, "group-ways"))
+        # Each link leads forth with the one label and back with the other.
+        ways = links.selectExpr("inline(array(struct(src, dst, true as forth), struct(dst as src, src as dst, false as forth)))")
+        ways = save_bucketed(ways.repartition(buckets, "src"), "src", buckets, new_folder(spark, "group-ways"))
 
         def spread(state: DataFrame, ways: DataFrame = ways) -> DataFrame:
-            reached = ways.join(state.hint("shuffle_hash"), F.col("src") == F.col("node"))
-            return reached.groupBy(F.col("dst").alias("node")).agg(
-                F.min(F.when(F.col("way") >= 0, F.col("from"))).alias("from"),
-                F.min(F.when(F.col("way") <= 0, F.col("to"))).alias("to"),
+            fell = state.where("from_fell or to_fell").hint("shuffle_hash")
+            passed = ways.join(fell, F.col("src") == F.col("node")).where("if(forth, from_fell, to_fell)")
+            labels = passed.groupBy("dst").agg(
+                F.min(F.when(F.col("forth"), F.col("from"))).alias("new_from"),
+                F.min(F.when(~F.col("forth"), F.col("to"))).alias("new_to"),
+            )
+            return state.join(labels.hint("shuffle_hash"), F.col("node") == F.col("dst"), "left").selectExpr(
+                "node", "least(from, new_from) as from", "least(to, new_to) as to",
+                "coalesce(new_from < from, false) as from_fell", "coalesce(new_to < to, false) as to_fell",
             )
 
         total = F.sum(F.col("from").cast("decimal(38,0)") + F.col("to"))
-        start = pages.select("node", F.col("node").alias("from"), F.col("node").alias("to"))
-        labels = repeat_until_settled(start, spread, total, buckets)
+        labels = repeat_until_settled(start, spread, total, buckets, at_once=1)
         settled.append(labels.where("from = to").select(F.col("node").alias("page"), F.col("from").alias("group_id")))
         rest = labels.where("from != to")
         pages = rest.select("node")
+        links = ways.where("forth").select("src", "dst")
         for end in ("src", "dst"):
             links = links.join(rest.select(F.col("node").alias(end), F.struct("from", "to").alias(f"{end}_labels")), end)
         links = links.where("src_labels = dst_labels").select("src", "dst")

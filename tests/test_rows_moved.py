@@ -36,7 +36,7 @@ def megabytes_moved(folder, job):
     return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in ended) / 1e6
 
 
-@pytest.mark.parametrize(("job", "most"), [("link_core_numbers", 1.2)])
+@pytest.mark.parametrize(("job", "most"), [("link_core_numbers", 1.2), ("mutual_link_groups", 2)])
 def test_settled_pages_are_not_sent_again(tmp_path, job, most):
     assert megabytes_moved(tmp_path, GRAPH + f"assert link_structure.{job}(links).count() == 5040") < most
 
